@@ -67,3 +67,30 @@ def most_frequent(
     if ties == "first":
         return latest_per_key(counts, keys, [F.col(count_col).desc(), F.col(value).asc_nulls_last()])
     return latest_per_key(counts, keys, [F.col(count_col).desc()], ties="all")
+
+
+def latest_key(
+    time_col: str = "order_date",
+    load_col: str = "_ingestion_timestamp",
+    amount_col: str = "order_amount",
+    tie_break: Sequence[str] = (),
+) -> Column:
+    """The ordering of :func:`latest_order` as one struct whose *minimum* is
+    the latest row.
+
+    ``min(struct(latest_key(), row))`` is an ordinary aggregate, so it also
+    works where windows do not, such as streaming aggregations, and it
+    merges map-side.
+    """
+    big = F.lit(9_223_372_036_854_775_807)
+    a = F.col(amount_col)
+    parts = [
+        F.coalesce(-F.unix_micros(F.col(time_col)), big),
+        F.coalesce(-F.unix_micros(F.col(load_col)), big),
+        a.isNull(),
+        ~F.coalesce(F.isnan(a), F.lit(False)),
+        F.when(~F.isnan(a), -a),
+    ]
+    for c in tie_break:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
