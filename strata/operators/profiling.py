@@ -42,29 +42,64 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and NULLs with HyperLogLog++ distinct estimates.
-
-    Every statistic merges map-side, so the cost is one scan with no
-    per-value shuffle, unlike exact distinct counts.
+# HyperLogLog sketch size: 2**14 buckets, about 0.8% relative error.
+SKETCH_LG_K = 14
+
+
+def sketch_key(c: Column, dtype: str) -> Column:
+    """A value the HLL sketch accepts (integer, string or binary) that is
+    equal exactly when the values are: NaN is one value, timestamps compare
+    to the microsecond."""
+    if dtype in ("double", "float") or dtype.startswith("decimal"):
+        return c.cast("string")
+    if dtype.startswith("timestamp"):
+        return F.unix_micros(c)
+    if dtype == "date":
+        return F.unix_date(c)
+    if dtype in ("boolean", "tinyint", "smallint"):
+        return c.cast("int")
+    if dtype in ("int", "bigint", "string", "binary"):
+        return c
+    return F.to_json(F.struct(c))
+
+
+def approx_distinct(c: Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct non-NULL values from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact rows and NULLs with HLL sketch estimates of distinct values.
+
+    Every statistic merges map-side and each sketch is a single compact
+    buffer, so the cost is one scan with no per-value shuffle, unlike exact
+    distinct counts.
     """
     columns = list(columns or df.columns)
-    return _per_column(
-        df,
-        columns,
-        {
-            "null_count": lambda c: F.count_if(c.isNull()),
-            "approx_distinct": lambda c: F.approx_count_distinct(c, rsd),
-        },
-    )
+    types = dict(df.dtypes)
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(columns):
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"__null_count_{i}"))
+        aggs.append(approx_distinct(sketch_key(F.col(c), types[c]), lg_k).alias(f"__approx_distinct_{i}"))
+    wide = df.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col("__rows").alias("row_count"),
+            F.col(f"__null_count_{i}").cast("long").alias("null_count"),
+            F.col(f"__approx_distinct_{i}").cast("long").alias("approx_distinct"),
+        )
+        for i, c in enumerate(columns)
+    ]
+    return wide.select(F.inline(F.array(*rows)))
 
 
-def approx_distinct_by(df: DataFrame, groups: Sequence[Column], value: Column, out: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_by(df: DataFrame, groups: Sequence[Column], value: Column, out: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct ``value`` per group; a hot group merges map-side."""
-    return df.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias(out))
+    return df.groupBy(*groups).agg(approx_distinct(value, lg_k).cast("long").alias(out))
 
 
-def distinct_customers_daily(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_customers_daily(bronze: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct customers per UTC order day and normalised region."""
     cust = trim_spaces("customer_id")
     rows = bronze.where(F.col("_corrupt_record").isNull() & F.col("order_date").isNotNull())
@@ -74,7 +109,7 @@ def distinct_customers_daily(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
         [utc_date("order_date").alias("order_date"), normalize_code("region").alias("region")],
         counted,
         "approx_customers",
-        rsd,
+        lg_k,
     )
 
 
