@@ -10,9 +10,19 @@ from strata import workspace
 from strata.schemas import BATCH_COLUMN
 
 
+def _balanced(df: DataFrame, column: str) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    With adaptive execution the rebalance splits a large partition value
+    over several tasks and merges small ones, so each folder gets a few
+    well-sized files instead of one small file per task and value.
+    """
+    return df.hint("rebalance", column)
+
+
 def append_partitioned(df: DataFrame, path: str, column: str = BATCH_COLUMN) -> None:
     """Append rows to a table partitioned by ``column``. A rerun appends again."""
-    df.write.mode("append").partitionBy(column).parquet(path)
+    _balanced(df, column).write.mode("append").partitionBy(column).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, column: str = BATCH_COLUMN) -> None:
@@ -22,7 +32,8 @@ def overwrite_partitions(df: DataFrame, path: str, column: str = BATCH_COLUMN) -
     old rows; use :func:`overwrite_batch` when that matters.
     """
     (
-        df.write.mode("overwrite")
+        _balanced(df, column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
