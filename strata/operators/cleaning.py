@@ -68,9 +68,18 @@ def stamp_processed(df: DataFrame, clock: Column, out: str = "_silver_processed_
     return df.withColumn(out, clock)
 
 
+# Columns that break remaining ties when present, later value first.
+LATER = ("_ingestion_date", "_silver_processed_at")
+
+
 def latest_order_rows(df: DataFrame, keys: Sequence[str], ties: str = "first") -> DataFrame:
-    """One row per key: latest order time, then load time, then amount."""
-    return latest_per_key(df, keys, latest_order(tie_break=TIE_BREAK), ties=ties)
+    """One row per key: latest order time, then load time, then amount.
+
+    Remaining ties fall to the order fields, then to the later batch and
+    processing time, so the choice is the same on every run.
+    """
+    later = [F.col(c).desc_nulls_last() for c in LATER if c in df.columns and c not in keys]
+    return latest_per_key(df, keys, latest_order(tie_break=TIE_BREAK) + later, ties=ties)
 
 
 def prepare_rows(bronze: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata import workspace
 from strata.operators import cleaning
 from strata.plans import jobs
-from strata.plans.common import CLEAN_BATCH_DATE, LATEST_ORDER_SQL, RUN_CLOCK, run_clock
+from strata.plans.common import CLEAN_BATCH_DATE, LATEST_ORDER_SQL, LATEST_SILVER_SQL, RUN_CLOCK, run_clock
 from strata.schemas import BATCH_COLUMN, SILVER_COLUMNS
 from strata.sources import sinks
 from strata.sources.tables import read_table, table_path
@@ -112,7 +112,7 @@ candidates AS (
   UNION ALL SELECT * FROM cleaned
 )
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {LATEST_ORDER_SQL}) AS rn FROM candidates
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {LATEST_SILVER_SQL}) AS rn FROM candidates
 ) WHERE rn = 1
 """
 )

@@ -28,5 +28,9 @@ def run_clock() -> Column:
 LATEST_ORDER_SQL = (
     "order_date DESC NULLS LAST, _ingestion_timestamp DESC NULLS LAST, order_amount DESC NULLS LAST, "
     "order_status ASC NULLS LAST, customer_id ASC NULLS LAST, product_id ASC NULLS LAST, "
-    "region ASC NULLS LAST, _source_system ASC NULLS LAST, _source_file ASC NULLS LAST"
+    "region ASC NULLS LAST, _source_system ASC NULLS LAST, _source_file ASC NULLS LAST, "
+    "_ingestion_date DESC NULLS LAST"
 )
+
+# The same order over stored Silver rows, which also carry a processing time.
+LATEST_SILVER_SQL = LATEST_ORDER_SQL + ", _silver_processed_at DESC NULLS LAST"

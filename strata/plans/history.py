@@ -9,7 +9,7 @@ from strata import workspace
 from strata.functions.columns import cents, money_from_cents, utc_date
 from strata.operators import history, marts
 from strata.plans import jobs
-from strata.plans.common import AS_OF_DATE, LATEST_ORDER_SQL, MERGE_DATE, RUN_CLOCK, run_clock
+from strata.plans.common import AS_OF_DATE, LATEST_SILVER_SQL, MERGE_DATE, RUN_CLOCK, run_clock
 from strata.schemas import DIMENSION_COLUMNS
 from strata.sources.tables import read_table, table_path
 
@@ -248,7 +248,7 @@ GROUP BY feed_date, customer_id HAVING count(*) > 1
 REVENUE_BY_CUSTOMER_CITY_AS_OF_SQL = f"""
 WITH latest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {LATEST_ORDER_SQL}) AS rn FROM silver_orders
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {LATEST_SILVER_SQL}) AS rn FROM silver_orders
   ) WHERE rn = 1 AND order_status = 'COMPLETED' AND _dq_amount_valid
 ),
 o AS (SELECT *, CAST(timezone('UTC', order_date) AS DATE) AS day FROM latest),

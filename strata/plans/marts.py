@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import marts
-from strata.plans.common import LATEST_ORDER_SQL, run_clock
+from strata.plans.common import LATEST_SILVER_SQL, run_clock
 from strata.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ def customer_summary_valid_only(spark: SparkSession, base_dir: str) -> DataFrame
 _LATEST = f"""
 latest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {LATEST_ORDER_SQL}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {LATEST_SILVER_SQL}) AS rn
     FROM silver_orders
   ) WHERE rn = 1
 )"""
@@ -112,3 +112,44 @@ _VALID_COMPLETED = "CASE WHEN order_status = 'COMPLETED' AND _dq_amount_valid TH
 CUSTOMER_ORDER_SUMMARY_SQL = _summary_sql(_ALL_COMPLETED, ties=False)
 CUSTOMER_SUMMARY_TIES_SQL = _summary_sql(_ALL_COMPLETED, ties=True)
 CUSTOMER_SUMMARY_VALID_ONLY_SQL = _summary_sql(_VALID_COMPLETED, ties=False)
+
+
+def latest_order_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest state of every order over all Silver batches."""
+    return marts.latest_orders(read_table(spark, base_dir, "silver_orders"))
+
+
+def favourite_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most frequent region per customer over the latest order states; NULL
+    can win, ties go to the smallest region."""
+    from strata.operators.ranking import most_frequent
+
+    return most_frequent(marts.latest_orders(read_table(spark, base_dir, "silver_orders")), ["customer_id"], "region")
+
+
+def favourite_region_ties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every region tied for most frequent per customer."""
+    from strata.operators.ranking import most_frequent
+
+    return most_frequent(
+        marts.latest_orders(read_table(spark, base_dir, "silver_orders")), ["customer_id"], "region", ties="all"
+    )
+
+
+LATEST_ORDER_STATE_SQL = f"WITH {_LATEST}\nSELECT * EXCLUDE (rn) FROM latest"
+
+FAVOURITE_REGION_SQL = f"""
+WITH {_LATEST},
+c AS (SELECT customer_id, region, count(*) AS n FROM latest GROUP BY 1, 2)
+SELECT customer_id, region, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, region ASC NULLS LAST) AS rk FROM c
+) WHERE rk = 1
+"""
+
+FAVOURITE_REGION_TIES_SQL = f"""
+WITH {_LATEST},
+c AS (SELECT customer_id, region, count(*) AS n FROM latest GROUP BY 1, 2)
+SELECT customer_id, region, n FROM (
+  SELECT *, max(n) OVER (PARTITION BY customer_id) AS top FROM c
+) WHERE n = top
+"""

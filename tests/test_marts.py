@@ -97,3 +97,24 @@ def test_plan_uses_group_limit_and_no_python(spark, sf01):
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
     assert F is not None
+
+
+@pytest.mark.parametrize(
+    "name, sql",
+    [
+        ("latest_order_state", Q.LATEST_ORDER_STATE_SQL),
+        ("favourite_region", Q.FAVOURITE_REGION_SQL),
+        ("favourite_region_ties", Q.FAVOURITE_REGION_TIES_SQL),
+    ],
+)
+def test_ranking_queries_match_sql(spark, odd_dir, name, sql):
+    assert_same(getattr(Q, name)(spark, odd_dir), odd_dir, sql)
+
+
+def test_lineage_columns(spark):
+    from strata.operators.lineage import add_lineage
+
+    df = spark.createDataFrame([("a",)], "x string")
+    out = add_lineage(df, "api", timestamp_utc("2025-01-02 03:04:05"), F.lit(dt.date(2025, 1, 2)), F.lit("f.csv")).first()
+    assert (out._source_system, out._ingestion_date, out._source_file) == ("api", dt.date(2025, 1, 2), "f.csv")
+    assert out._ingestion_timestamp.replace(tzinfo=None) == dt.datetime(2025, 1, 2, 3, 4, 5)
