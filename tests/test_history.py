@@ -49,6 +49,7 @@ def _feed(day, rows):
 
 
 def test_worked_example(spark):
+    # Made-up customers and cities for the test.
     dim = spark.createDataFrame(
         [
             ("C001", "Ann", "a@x", "Paris", "SMB", D(2023, 1, 1), OPEN, True, None),
