@@ -298,23 +298,24 @@ def duplicate_keys(feed: DataFrame, keys: Sequence[str] = (KEY,), date_col: str
     )
 
 
-def replay_history(
+def _replay_lifecycle(
     dim: DataFrame,
     feed: DataFrame,
-    keys: Sequence[str] = (KEY,),
-    tracked: Sequence[str] = TRACKED,
-    payload: Sequence[str] = PAYLOAD,
-    date_col: str = "feed_date",
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    payload: Sequence[str],
+    date_col: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply every feed date in order in a single pass; returns
-    (final dimension, per-row classification).
+    """Every version the replay ever holds, with the dates that change it.
 
-    Equal to merging date after date with clock = the date at 00:00 UTC,
-    but computed for all dates at once with windows over each key's
-    events, so the cost does not grow with the number of dates. Before a
-    key's first opening event its feed rows compare with the stored current
-    versions; after it, each row compares with the key's previous row,
-    which is what the current version then holds.
+    Returns (lifecycle, classification). A lifecycle row carries the
+    dimension columns in their open state plus ``__appears`` (date the
+    version is opened, NULL for stored rows), ``__closed_on`` (date it is
+    closed) and ``__gone`` (date a same-day reopening replaces it).
+
+    Before a key's first opening event its feed rows compare with the
+    stored current versions; after it, each row compares with the key's
+    previous row, which is what the current version then holds.
     """
     ev = clean_feed(feed, keys, date_col, payload=payload)
     cur = dim.where(F.col("is_current")).select(
@@ -351,15 +352,17 @@ def replay_history(
         .otherwise(F.lit(CHANGED)),
     )
     opens = classified.where(F.col("change_type") != UNCHANGED)
-    w_open = Window.partitionBy(*keys).orderBy(date_col)
-    next_open = F.lead(date_col).over(w_open)
+    next_open = F.lead(date_col).over(Window.partitionBy(*keys).orderBy(date_col))
     opened = opens.select(
         *keys,
         *payload,
         d.alias("valid_from"),
-        F.coalesce(next_open, F.lit(_dt.date.fromisoformat(OPEN_END))).alias("valid_to"),
-        next_open.isNull().alias("is_current"),
-        midnight_utc(F.coalesce(next_open, d)).alias("_scd_updated_at"),
+        F.lit(_dt.date.fromisoformat(OPEN_END)).alias("valid_to"),
+        F.lit(True).alias("is_current"),
+        midnight_utc(d).alias("_scd_updated_at"),
+        d.alias("__appears"),
+        next_open.alias("__closed_on"),
+        F.lit(None).cast("date").alias("__gone"),
     )
     first = classified.groupBy(*keys).agg(F.min("__first_open").alias("__close_on")).where(F.col("__close_on").isNotNull())
     marked = dim.join(first, list(keys), "left")
@@ -367,17 +370,80 @@ def replay_history(
     marked = _rejecting(
         marked, closing & (F.col("valid_from") > F.col("__close_on")), "feed date precedes the start of a current version"
     )
-    kept = marked.where(~(closing & (F.col("valid_from") == F.col("__close_on")))).select(
-        *[
-            F.when(closing, F.col("__close_on")).otherwise(F.col(c)).alias(c) if c == "valid_to"
-            else F.when(closing, F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_current"
-            else F.when(closing, midnight_utc(F.col("__close_on"))).otherwise(F.col(c)).alias(c) if c == "_scd_updated_at"
-            else F.col(c)
-            for c in dim.columns
-        ]
+    replaced = closing & (F.col("valid_from") == F.col("__close_on"))
+    stored = marked.select(
+        *dim.columns,
+        F.lit(None).cast("date").alias("__appears"),
+        F.when(closing & ~replaced, F.col("__close_on")).alias("__closed_on"),
+        F.when(replaced, F.col("__close_on")).alias("__gone"),
+    )
+    lifecycle = stored.unionByName(opened.select(*dim.columns, "__appears", "__closed_on", "__gone"))
+    return lifecycle, classified.select(*keys, date_col, "change_type")
+
+
+def _as_of_step(lifecycle: DataFrame, columns: Sequence[str], closed: Column) -> DataFrame:
+    """Lifecycle rows projected to their closed or open state by ``closed``."""
+    c_on = F.col("__closed_on")
+    out = []
+    for c in columns:
+        if c == "valid_to":
+            out.append(F.when(closed, c_on).otherwise(F.col(c)).alias(c))
+        elif c == "is_current":
+            out.append(F.when(closed, F.lit(False)).otherwise(F.col(c)).alias(c))
+        elif c == "_scd_updated_at":
+            out.append(F.when(closed, midnight_utc(c_on)).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return lifecycle.select(*out)
+
+
+def replay_history(
+    dim: DataFrame,
+    feed: DataFrame,
+    keys: Sequence[str] = (KEY,),
+    tracked: Sequence[str] = TRACKED,
+    payload: Sequence[str] = PAYLOAD,
+    date_col: str = "feed_date",
+) -> tuple[DataFrame, DataFrame]:
+    """Apply every feed date in order in a single pass; returns
+    (final dimension, per-row classification).
+
+    Equal to merging date after date with clock = the date at 00:00 UTC,
+    but computed for all dates at once with windows over each key's
+    events, so the number of Spark jobs does not grow with the number of
+    dates.
+    """
+    lifecycle, classified = _replay_lifecycle(dim, feed, keys, tracked, payload, date_col)
+    final = _as_of_step(lifecycle.where(F.col("__gone").isNull()), dim.columns, F.col("__closed_on").isNotNull())
+    return final, classified
+
+
+def replay_versions(
+    dim: DataFrame,
+    feed: DataFrame,
+    dates: Sequence[_dt.date],
+    keys: Sequence[str] = (KEY,),
+    tracked: Sequence[str] = TRACKED,
+    payload: Sequence[str] = PAYLOAD,
+    date_col: str = "feed_date",
+    version_col: str = "applied_date",
+) -> DataFrame:
+    """The dimension as it stands after each of ``dates``, one copy per date
+    tagged with ``version_col``, from one pass over the feed.
+
+    ``dates`` must cover the feed's dates (a date with no usable rows gives
+    a copy equal to the one before it). Each lifecycle row is copied into
+    the versions it belongs to, closed in those on or after its closing
+    date.
+    """
+    lifecycle, _ = _replay_lifecycle(dim, feed, keys, tracked, payload, date_col)
+    v = F.col(version_col)
+    spread = lifecycle.withColumn(version_col, F.explode(F.array(*[F.lit(x) for x in sorted(dates)])))
+    live = spread.where(
+        (F.col("__appears").isNull() | (F.col("__appears") <= v)) & (F.col("__gone").isNull() | (v < F.col("__gone")))
     )
-    final = kept.unionByName(opened.select(*dim.columns))
-    return final, classified.select(*keys, date_col, "change_type")
+    closed = F.col("__closed_on").isNotNull() & (F.col("__closed_on") <= v)
+    return _as_of_step(live, [*dim.columns, version_col], closed)
 
 
 def change_counts(feed: DataFrame, classified: DataFrame, keys: Sequence[str] = (KEY,), date_col: str = "feed_date") -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -209,18 +207,17 @@ def dimension_stream(
     dim_path: str,
     out_base: str,
     checkpoint: str,
-    merge_date: Callable,
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge customer feed dates into the dimension as they arrive.
 
-    Each micro-batch applies its feed dates in ascending order with
-    ``merge_date(spark, dim, feed, day, out_base, report)``, one stored version per
-    date. Dates already applied (read from the version labels) are skipped,
-    so a replayed micro-batch never applies a date twice.
+    Each micro-batch applies its feed dates in ascending order on top of
+    the latest stored version, one stored version per date (see
+    :func:`strata.plans.jobs.replay_job`). Dates already applied are
+    skipped, so a replayed micro-batch never applies a date twice.
     """
-    from strata.plans.jobs import applied_dates
+    from strata.plans.jobs import replay_job
 
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
@@ -228,16 +225,8 @@ def dimension_stream(
         reader = reader.option("maxFilesPerTrigger", max_files)
     feed_stream = reader.parquet(source)
 
-    from strata.plans.jobs import feed_reports
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        done = set(applied_dates(spark, out_base))
-        reports = feed_reports(batch)
-        current = sinks.latest_version(spark, out_base) or dim_path
-        for day in sorted(d for d in reports if d is not None):
-            if day.isoformat() in done:
-                continue
-            current = merge_date(spark, spark.read.parquet(current), batch, day, out_base, reports[day])["path"]
+        replay_job(spark, dim_path, batch, out_base)
 
     writer = feed_stream.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now, None)

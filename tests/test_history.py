@@ -110,6 +110,21 @@ def test_replay_job_equals_single_pass_and_resumes(spark, sf01):
     assert again == last
 
 
+def test_every_stored_version_equals_stepwise_merges(spark, sf01):
+    feed = P.read_table(spark, sf01, "customer_feed").where(F.col("feed_date") <= F.lit(D(2025, 4, 6)))
+    dim_path = P.table_path(sf01, "customer_dim")
+    fast = workspace.new_folder(spark, "replay-fast")
+    slow = workspace.new_folder(spark, "replay-slow")
+    jobs.replay_job(spark, dim_path, feed, fast)
+    jobs.stepwise_replay_job(spark, dim_path, feed, slow)
+    steps = jobs.sinks.version_names(spark, slow)
+    assert len(steps) == len(jobs.applied_dates(spark, fast)) == 6
+    for name in steps:
+        day = name.split("-", 1)[1]
+        got = spark.read.parquet(jobs.version_path(fast, day))
+        assert spark_rows(got) == spark_rows(spark.read.parquet(f"{slow}/{name}")), day
+
+
 def test_replay_laws(spark, sf01):
     final = P.customer_scd2_replay_single_pass(spark, sf01)
     opened = final.where(F.col("valid_from") >= F.lit(D(2025, 4, 1)))
