@@ -35,8 +35,14 @@ def test_incremental_refresh_equals_rebuild_and_resumes(spark, sf01):
     state = latest_order_rows(silver.unionByName(clean_orders(upto, clock)), ["order_id"])
     want = marts.daily_revenue(state, latest=False).drop("_last_updated")
     assert spark_rows(got) == spark_rows(want)
-    labels = [n.split("-", 1)[1] for n in pipelines.sinks.version_names(spark, f"{out}/mart")]
-    assert labels == ["start", "2025-04-01", "2025-04-02", "2025-04-03", "2025-04-04", "2025-04-05", "2025-04-06"]
+    labels = pipelines._versions_done(spark, f"{out}/mart")
+    assert labels == ["2025-04-01", "2025-04-02", "2025-04-03", "2025-04-04", "2025-04-05", "2025-04-06"]
+    for day in labels:  # every stored version equals a rebuild over the batches up to it
+        upto = bronze.where(F.col("_ingestion_date") <= F.lit(dt.date.fromisoformat(day)))
+        state = latest_order_rows(silver.unionByName(clean_orders(upto, clock)), ["order_id"])
+        want = marts.daily_revenue(state, latest=False).drop("_last_updated")
+        got = pipelines.mart_view(spark.read.parquet(f"{out}/mart/after_batch={day}"))
+        assert spark_rows(got) == spark_rows(want), day
 
 
 def test_refresh_removes_emptied_groups(spark):
