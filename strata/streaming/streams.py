@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata import workspace
 from strata.functions.columns import cents, is_positive_finite, money_from_cents, trim_spaces, utc_date
 from strata.operators import files as FO
 from strata.operators.cleaning import TIE_BREAK, prepare_rows
@@ -153,13 +152,18 @@ def revenue_from_states(log: DataFrame) -> DataFrame:
 def new_orders_stream(
     spark: SparkSession, source: str, log_path: str, new_path: str, checkpoint: str, max_files: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Detect each order the first time it arrives, with where and how often it came.
 
-    The streaming aggregation keeps per order the earliest (load time,
-    file) pair and a delivery count. Each micro-batch appends its updates
-    to ``log_path``; orders absent from every earlier batch of the log are
-    also written to ``new_path``, so each new order is emitted once.
+    Two queries over the same source, each with its own checkpoint:
+
+    - ``dropDuplicates`` on the order id emits every order exactly once,
+      in the micro-batch that first brings it, to ``new_path`` (the seen
+      ids live in the state store);
+    - a streaming aggregation keeps per order the earliest (load time,
+      file) pair and a delivery count, appending each micro-batch's
+      updates to ``log_path``; :func:`orders_first_seen` reads the final
+      view from that log.
     """
     rows = bronze_stream(spark, source, max_files).where(F.col("_corrupt_record").isNull())
     oid = trim_spaces("order_id")
@@ -176,18 +180,12 @@ def new_orders_stream(
             F.col("first._source_file").alias("first_source_file"),
             "deliveries",
         )
-        target = _batch_dir(log_path, batch_id)
-        earlier = [n for n in workspace.list_names(spark, log_path) if n.startswith("batch_id=")]
-        earlier = [f"{log_path}/{n}" for n in earlier if int(n.split("=", 1)[1]) < batch_id]
-        out.write.mode("overwrite").parquet(target)
-        fresh = spark.read.parquet(target)
-        if earlier:
-            seen = spark.read.parquet(*earlier).select("order_id")
-            fresh = fresh.join(seen, "order_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(_batch_dir(new_path, batch_id))
+        out.write.mode("overwrite").parquet(_batch_dir(log_path, batch_id))
 
-    writer = state.writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    counts = _start(state.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/counts", available_now, None)
+    first = rows.select("order_id", F.col("_ingestion_timestamp").alias("seen_at"), F.col("_source_file").alias("seen_in"))
+    fresh = first.dropDuplicates(["order_id"]).writeStream.format("parquet").option("path", new_path)
+    return [counts, _start(fresh, f"{checkpoint}/new", available_now, None)]
 
 
 def orders_first_seen(log: DataFrame) -> DataFrame:
