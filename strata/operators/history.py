@@ -96,7 +96,7 @@ def classify_changes(
     are NEW). UNCHANGED: some current version equals the row in every
     tracked column. Otherwise CHANGED. ``feed`` must hold one row per key.
     ``null_safe=False`` compares with plain equality, so a change to or from
-    NULL is missed. Adds ``change_type`` and ``__cur_from_max``.
+    NULL is missed. Adds ``change_type``.
     """
     cur = dim.where(F.col("is_current")).select(
         *keys, *[F.col(c).alias(f"__cur_{c}") for c in tracked], F.col("valid_from").alias("__cur_from")
@@ -116,10 +116,9 @@ def classify_changes(
         *[F.first(f"__f_{c}").alias(c) for c in fcols],
         F.count("__cur_from").alias("__n_cur"),
         F.max(F.when(F.col("__cur_from").isNotNull() & eq, 1).otherwise(0)).alias("__eq"),
-        F.max("__cur_from").alias("__cur_from_max"),
     )
     change = F.when(F.col("__n_cur") == 0, F.lit(NEW)).when(F.col("__eq") == 1, F.lit(UNCHANGED)).otherwise(F.lit(CHANGED))
-    return g.withColumn("change_type", change).drop("__n_cur", "__eq").select(*feed.columns, "change_type", "__cur_from_max")
+    return g.withColumn("change_type", change).select(*feed.columns, "change_type")
 
 
 def _rejecting(df: DataFrame, bad: Column, message: str) -> DataFrame:
@@ -446,6 +445,31 @@ def replay_versions(
     return _as_of_step(live, [*dim.columns, version_col], closed)
 
 
+def attribute_on_day(
+    per_day: DataFrame, dim: DataFrame, attribute: str, key: str = KEY, day: str = "day"
+) -> DataFrame:
+    """Attach the dimension ``attribute`` valid on each row's ``day``.
+
+    ``per_day`` should hold few rows per (key, day), for example orders
+    summed per customer and day, so a hot key spreads over its days. Among
+    several valid versions the latest ``valid_from`` wins, then the latest
+    ``valid_to``, then the smallest value (NULL last); no version (or a
+    NULL day) gives NULL.
+    """
+    from strata.operators.ranking import latest_per_key
+
+    p = per_day.alias("p")
+    d = dim.select(key, "valid_from", "valid_to", F.col(attribute).alias("__attr")).alias("d")
+    matched = p.join(
+        d,
+        (F.col(f"p.{key}") == F.col(f"d.{key}")) & (F.col("d.valid_from") <= F.col(f"p.{day}")) & (F.col(f"p.{day}") < F.col("d.valid_to")),
+        "left",
+    ).select("p.*", "d.valid_from", "d.valid_to", "d.__attr")
+    order = [F.col("valid_from").desc_nulls_last(), F.col("valid_to").desc_nulls_last(), F.col("__attr").asc_nulls_last()]
+    chosen = latest_per_key(matched, [key, day], order)
+    return chosen.drop("valid_from", "valid_to").withColumnRenamed("__attr", attribute)
+
+
 def change_counts(feed: DataFrame, classified: DataFrame, keys: Sequence[str] = (KEY,), date_col: str = "feed_date") -> DataFrame:
     """Per feed date: NEW, CHANGED and UNCHANGED keys, NULL-key rows and repeated rows."""
     t = F.col("change_type")

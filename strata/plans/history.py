@@ -90,8 +90,8 @@ def customer_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.change_counts(feed, classified)
 
 
-def revenue_by_customer_city_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Completed revenue per order day by the customer's city on that day.
+def _revenue_by_attribute_as_of(spark: SparkSession, base_dir: str, attribute: str) -> DataFrame:
+    """Completed revenue per order day by a customer attribute on that day.
 
     Orders are first summed per (customer, day), so the range join against
     dimension history sees at most one row per customer and day, however
@@ -101,27 +101,23 @@ def revenue_by_customer_city_as_of(spark: SparkSession, base_dir: str) -> DataFr
     per_day = orders.groupBy("customer_id", utc_date("order_date").alias("day")).agg(
         F.sum(cents("order_amount")).alias("__cents"), F.count(F.lit(1)).alias("__n")
     )
-    dim = read_table(spark, base_dir, "customer_dim").select("customer_id", "valid_from", "valid_to", "city")
-    p, d = per_day.alias("p"), dim.alias("d")
-    matched = p.join(
-        d,
-        (F.col("p.customer_id") == F.col("d.customer_id"))
-        & (F.col("d.valid_from") <= F.col("p.day"))
-        & (F.col("p.day") < F.col("d.valid_to")),
-        "left",
-    ).select("p.customer_id", "p.day", "p.__cents", "p.__n", "d.valid_from", "d.valid_to", "d.city")
-    order = [
-        F.col("valid_from").desc_nulls_last(),
-        F.col("valid_to").desc_nulls_last(),
-        F.col("city").asc_nulls_last(),
-    ]
-    from strata.operators.ranking import latest_per_key
-
-    chosen = latest_per_key(matched, ["customer_id", "day"], order)
-    g = chosen.groupBy(F.col("day").alias("order_date"), "city").agg(
+    tagged = history.attribute_on_day(per_day, read_table(spark, base_dir, "customer_dim"), attribute)
+    g = tagged.groupBy(F.col("day").alias("order_date"), attribute).agg(
         F.sum("__cents").alias("__cents"), F.sum("__n").alias("total_orders")
     )
-    return g.select("order_date", "city", money_from_cents("__cents").alias("total_revenue"), F.col("total_orders").cast("long"))
+    return g.select(
+        "order_date", attribute, money_from_cents("__cents").alias("total_revenue"), F.col("total_orders").cast("long")
+    )
+
+
+def revenue_by_customer_city_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue per order day by the customer's city on that day."""
+    return _revenue_by_attribute_as_of(spark, base_dir, "city")
+
+
+def revenue_by_customer_segment_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue per order day by the customer's segment on that day."""
+    return _revenue_by_attribute_as_of(spark, base_dir, "segment")
 
 
 def customer_orphan_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,7 +241,8 @@ FROM customer_feed WHERE customer_id IS NOT NULL
 GROUP BY feed_date, customer_id HAVING count(*) > 1
 """
 
-REVENUE_BY_CUSTOMER_CITY_AS_OF_SQL = f"""
+def _revenue_as_of_sql(attribute: str) -> str:
+    return f"""
 WITH latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {LATEST_SILVER_SQL}) AS rn FROM silver_orders
@@ -253,17 +250,22 @@ WITH latest AS (
 ),
 o AS (SELECT *, CAST(timezone('UTC', order_date) AS DATE) AS day FROM latest),
 m AS (
-  SELECT o.order_id, o.day, o.order_amount, d.city,
+  SELECT o.order_id, o.day, o.order_amount, d.{attribute} AS attr,
          row_number() OVER (PARTITION BY o.order_id ORDER BY d.valid_from DESC NULLS LAST, d.valid_to DESC NULLS LAST,
-                            d.city ASC NULLS LAST) AS rk
+                            d.{attribute} ASC NULLS LAST) AS rk
   FROM o LEFT JOIN customer_dim d
     ON d.customer_id = o.customer_id AND d.valid_from <= o.day AND o.day < d.valid_to
 )
-SELECT day AS order_date, city, CAST(sum(CAST(round(order_amount * 100) AS BIGINT)) AS BIGINT) / 100.0 AS total_revenue,
+SELECT day AS order_date, attr AS {attribute},
+       CAST(sum(CAST(round(order_amount * 100) AS BIGINT)) AS BIGINT) / 100.0 AS total_revenue,
        count(*) AS total_orders
 FROM m WHERE rk = 1 GROUP BY 1, 2
 """
 
+
+REVENUE_BY_CUSTOMER_CITY_AS_OF_SQL = _revenue_as_of_sql("city")
+REVENUE_BY_CUSTOMER_SEGMENT_AS_OF_SQL = _revenue_as_of_sql("segment")
+
 CUSTOMER_ORPHAN_ORDERS_SQL = """
 SELECT s.order_id, s.customer_id, s.order_date, s._ingestion_date,
        CASE WHEN NOT EXISTS (SELECT 1 FROM customer_dim d WHERE d.customer_id = s.customer_id)

@@ -22,6 +22,7 @@ from strata.plans import jobs
         "dimension_integrity_check",
         "feed_duplicate_keys",
         "revenue_by_customer_city_as_of",
+        "revenue_by_customer_segment_as_of",
         "customer_orphan_orders",
     ],
 )

@@ -92,3 +92,12 @@ def test_partition_filter_reaches_scan_and_neighbours_survive(spark, sf01):
     after = spark.read.parquet(bronze)
     assert after.where(F.col("_ingestion_date") == F.lit(dt.date(2025, 4, 2))).count() == 0
     assert spark_rows(after) == before
+
+
+def test_typed_csv_reader_rejects_a_reordered_header(spark):
+    import pytest
+
+    root = workspace.new_folder(spark, "csv-test")
+    _write(root, "/b.csv", "customer_id,order_id,product_id,order_amount,order_status,order_date,region\nC1,O1,P1,1,X,2025-06-30 10:00:00,N\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        typed_csv(spark, root).collect()
