@@ -156,7 +156,7 @@ def latest_drift(df: DataFrame, table: str, column: str, threshold_pct: float, s
     """Drift of the latest day against the calendar day before, as a check result."""
     d = count_drift(df, column, threshold_pct)
     last = d.agg(F.max_by(F.struct("previous_count", "pct_change", "status"), "batch_date").alias("r"))
-    p = F.col("r.previous_count")
+    p = F.coalesce(F.col("r.previous_count"), F.lit(0))
     return last.select(
         F.lit(f"{table}.row_count_drift").alias("check_name"),
         F.coalesce(F.col("r.status"), F.lit(PASSED)).alias("status"),

@@ -88,3 +88,11 @@ def test_profile_counts(spark):
     assert (out["x"].null_count, out["x"].distinct_count) == (1, 2)
     assert (out["s"].null_count, out["s"].distinct_count) == (1, 2)
     assert rules.CHECK_TYPES
+
+
+def test_latest_drift_with_one_batch_is_info(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.date(2025, 1, 1),)] * 3, "_ingestion_date date")
+    r = Q.latest_drift(df, "t", "_ingestion_date", 20.0).first()
+    assert (r.status, r.severity, r.metric) == ("PASSED", "INFO", None)
