@@ -91,19 +91,21 @@ def clean_stream(
     """Clean Bronze into Silver as batches arrive, each ingestion date on its own.
 
     Each micro-batch's rows are cleaned row by row and kept in a staging
-    table under the batch id; then every ingestion date the micro-batch
-    touched is deduplicated from all of its staged rows and its Silver
-    partition overwritten. A date split over several micro-batches therefore
-    ends up exactly as if it had been cleaned at once, and a replayed batch
+    table under the batch id, split by ingestion date; then every ingestion
+    date the micro-batch touched is deduplicated from all of its staged rows
+    (a partition-pruned read of those dates only) and its Silver partition
+    overwritten. A date split over several micro-batches therefore ends up
+    exactly as if it had been cleaned at once, and a replayed batch
     overwrites its own staging folder.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prepare_rows(batch).write.mode("overwrite").parquet(_batch_dir(staging_path, batch_id))
+        rows = prepare_rows(batch)
+        rows.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(_batch_dir(staging_path, batch_id))
         days = [r[0] for r in batch.select(BATCH_COLUMN).distinct().collect()]
         if not days:
             return
-        staged = spark.read.parquet(staging_path).drop("batch_id").where(F.col(BATCH_COLUMN).isin(days))
+        staged = spark.read.parquet(staging_path).where(F.col(BATCH_COLUMN).isin(days)).drop("batch_id")
         from strata.operators.cleaning import ORDER_KEY, latest_order_rows
 
         kept = latest_order_rows(staged, [BATCH_COLUMN, ORDER_KEY]).withColumn("_silver_processed_at", clock)
