@@ -8,8 +8,9 @@ along. Comparisons are NULL-safe and exact.
 
 The merge never shuffles the dimension when the day's feed is small: the
 feed (after cleaning) is broadcast behind a row-count check, and both the
-comparison and the closing of old versions are map-side joins. Above the
-limit the same plan runs as shuffle joins.
+comparison with current versions and the closing of old versions are
+broadcast joins in which the dimension is only scanned. Above the limit
+the same plan runs as shuffle joins.
 """
 
 from __future__ import annotations
@@ -88,7 +89,12 @@ def feed_report(feed: DataFrame, keys: Sequence[str] = (KEY,), date_col: str = "
 
 
 def classify_changes(
-    dim: DataFrame, feed: DataFrame, keys: Sequence[str] = (KEY,), tracked: Sequence[str] = TRACKED, null_safe: bool = True
+    dim: DataFrame,
+    feed: DataFrame,
+    keys: Sequence[str] = (KEY,),
+    tracked: Sequence[str] = TRACKED,
+    null_safe: bool = True,
+    broadcast_feed: bool = False,
 ) -> DataFrame:
     """Label each feed row NEW, CHANGED or UNCHANGED against the current versions.
 
@@ -97,28 +103,31 @@ def classify_changes(
     tracked column. Otherwise CHANGED. ``feed`` must hold one row per key.
     ``null_safe=False`` compares with plain equality, so a change to or from
     NULL is missed. Adds ``change_type``.
+
+    The current versions meet the feed in an inner join, which can take the
+    feed as its broadcast side (``broadcast_feed``), so the dimension is
+    only scanned, never shuffled; the per-key result is then attached to the
+    feed, both sides feed-sized.
     """
-    cur = dim.where(F.col("is_current")).select(
-        *keys, *[F.col(c).alias(f"__cur_{c}") for c in tracked], F.col("valid_from").alias("__cur_from")
-    )
-    fcols = [c for c in feed.columns if c not in keys]
-    feed_side = feed.select(*keys, *[F.col(c).alias(f"__f_{c}") for c in fcols])
-    j = feed_side.join(cur, list(keys), "left")
-    if null_safe:
-        eq = F.lit(True)
-        for c in tracked:
+    fside = feed.select(*keys, *[F.col(c).alias(f"__f_{c}") for c in tracked])
+    if broadcast_feed:
+        fside = F.broadcast(fside)
+    cur = dim.where(F.col("is_current")).select(*keys, *[F.col(c).alias(f"__cur_{c}") for c in tracked])
+    eq = F.lit(True)
+    for c in tracked:
+        if null_safe:
             eq = eq & F.col(f"__f_{c}").eqNullSafe(F.col(f"__cur_{c}"))
-    else:
-        eq = F.lit(True)
-        for c in tracked:
+        else:
             eq = eq & F.coalesce(F.col(f"__f_{c}") == F.col(f"__cur_{c}"), F.lit(True))
-    g = j.groupBy(*keys).agg(
-        *[F.first(f"__f_{c}").alias(c) for c in fcols],
-        F.count("__cur_from").alias("__n_cur"),
-        F.max(F.when(F.col("__cur_from").isNotNull() & eq, 1).otherwise(0)).alias("__eq"),
+    matches = cur.join(fside, list(keys), "inner").groupBy(*keys).agg(
+        F.max(F.when(eq, 1).otherwise(0)).alias("__eq")
+    )
+    change = (
+        F.when(F.col("__eq").isNull(), F.lit(NEW))
+        .when(F.col("__eq") == 1, F.lit(UNCHANGED))
+        .otherwise(F.lit(CHANGED))
     )
-    change = F.when(F.col("__n_cur") == 0, F.lit(NEW)).when(F.col("__eq") == 1, F.lit(UNCHANGED)).otherwise(F.lit(CHANGED))
-    return g.withColumn("change_type", change).select(*feed.columns, "change_type")
+    return feed.join(matches, list(keys), "left").withColumn("change_type", change).select(*feed.columns, "change_type")
 
 
 def _rejecting(df: DataFrame, bad: Column, message: str) -> DataFrame:
@@ -173,7 +182,7 @@ def merge(
     if broadcast_rows and feed_size is None:
         feed_size = feed.count()
     small = bool(broadcast_rows) and feed_size <= broadcast_rows
-    cls = classify_changes(dim, F.broadcast(feed) if small else feed, keys, tracked)
+    cls = classify_changes(dim, feed, keys, tracked, broadcast_feed=small)
     changed = cls.where(F.col("change_type") == CHANGED).select(*keys)
     if small:
         changed = F.broadcast(changed)
@@ -205,7 +214,8 @@ def delta(
     dimension into the output of :func:`merge`.
     """
     e = _date(effective_date)
-    cls = classify_changes(dim, sized_broadcast(feed), keys, tracked)
+    small = feed.count() <= BROADCAST_ROWS
+    cls = classify_changes(dim, feed, keys, tracked, broadcast_feed=small)
     changed = cls.where(F.col("change_type") == CHANGED).select(*keys)
     marked = _closing(dim.where(F.col("is_current")), changed, keys, e)
     closes = marked.where(F.col("__closing") & (F.col("valid_from") != e)).select(
