@@ -3,7 +3,8 @@
 The steps are separate ``DataFrame -> DataFrame`` functions so that a job
 can compose them with ``transform``; :func:`clean_orders` is the standard
 chain. :func:`label_rejects` applies the same rules but keeps every row
-and names why it was rejected, for reconciliation and quarantine.
+and names why it was rejected, for quarantine; :func:`reconcile_batches`
+counts the same outcomes per batch with aggregates alone.
 """
 
 from __future__ import annotations
@@ -146,16 +147,43 @@ def label_rejects(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFr
     return labelled.drop(*[c for c in labelled.columns if c.startswith("__")])
 
 
-def reconcile_batches(labelled: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFrame:
-    """Per batch: rows read, corrupt, incomplete, duplicate, kept, kept with an invalid amount."""
-    r = F.col(REASON)
-    return labelled.groupBy(batch_column).agg(
+def reconcile_batches(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFrame:
+    """Per batch: rows read, corrupt, incomplete, duplicate, kept, kept with an invalid amount.
+
+    Computed from aggregates only: kept rows are the distinct orders among
+    the usable rows, and each order's kept row is found with ``min`` over
+    the latest-row ordering key. Everything combines map-side, so one order
+    with a huge number of copies costs no more than any other.
+    """
+    from strata.operators.ranking import latest_key
+
+    corrupt = F.col(CORRUPT_COLUMN).isNotNull()
+    incomplete = ~corrupt & (is_blank(ORDER_KEY) | is_blank("customer_id"))
+    usable = prepare_rows(bronze)
+    key = latest_key(tie_break=TIE_BREAK)
+    per_order = usable.groupBy(batch_column, ORDER_KEY).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.min(F.struct(key.alias("k"), F.col("_dq_amount_valid").alias("valid"))).alias("__kept"),
+    )
+    kept = per_order.groupBy(batch_column).agg(
+        F.sum("__rows").alias("__usable"),
+        F.count(F.lit(1)).alias("kept"),
+        F.count_if(~F.col("__kept.valid")).alias("invalid_amount"),
+    )
+    read = bronze.groupBy(batch_column).agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(r == F.lit(CORRUPT)).alias("corrupt"),
-        F.count_if(r == F.lit(INCOMPLETE)).alias("incomplete"),
-        F.count_if(r == F.lit(DUPLICATE)).alias("duplicates"),
-        F.count_if(r.isNull()).alias("kept"),
-        F.count_if(r.isNull() & ~F.col("_dq_amount_valid")).alias("invalid_amount"),
+        F.count_if(corrupt).alias("corrupt"),
+        F.count_if(incomplete).alias("incomplete"),
+    )
+    z = F.lit(0).cast("long")
+    return read.join(kept, batch_column, "left").select(
+        batch_column,
+        "rows_read",
+        "corrupt",
+        "incomplete",
+        (F.coalesce("__usable", z) - F.coalesce("kept", z)).alias("duplicates"),
+        F.coalesce("kept", z).alias("kept"),
+        F.coalesce("invalid_amount", z).alias("invalid_amount"),
     )
 
 

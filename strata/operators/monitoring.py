@@ -39,9 +39,14 @@ def status_transitions(deliveries: DataFrame) -> DataFrame:
     (from, to).
     """
     oid = trim_spaces("order_id")
-    rows = deliveries.select(
-        oid.alias("order_id"), "_ingestion_timestamp", normalize_code("order_status").alias("status")
-    ).where(oid.isNotNull() & (oid != F.lit("")))
+    # Identical (order, load time, status) rows are neighbours in the order
+    # and never form a transition, so collapsing them first is exact and
+    # keeps a pile of copies of one order out of a single window partition.
+    rows = (
+        deliveries.select(oid.alias("order_id"), "_ingestion_timestamp", normalize_code("order_status").alias("status"))
+        .where(oid.isNotNull() & (oid != F.lit("")))
+        .distinct()
+    )
     w = Window.partitionBy("order_id").orderBy(F.col("_ingestion_timestamp").asc(), F.col("status").asc_nulls_first())
     pairs = rows.select("order_id", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
                         F.row_number().over(w).alias("__n"))

@@ -51,7 +51,7 @@ def silver_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per Bronze batch: rows read, malformed, incomplete, duplicate, kept, invalid amounts."""
-    return cleaning.reconcile_batches(cleaning.label_rejects(read_table(spark, base_dir, "bronze_orders")))
+    return cleaning.reconcile_batches(read_table(spark, base_dir, "bronze_orders"))
 
 
 def quarantine_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
