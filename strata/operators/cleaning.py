@@ -204,6 +204,17 @@ def quarantine(labelled: DataFrame) -> DataFrame:
 
 def latest_ties_per_batch(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFrame:
     """Row-level cleaning, then every row tied on the latest order time per
-    (batch, order); repeated rows stay repeated."""
+    (batch, order); if every order time of the group is NULL, all its rows.
+    Repeated rows stay repeated.
+
+    The latest time per group is a map-side aggregate joined back on the
+    group key, so a group holding a large share of the rows becomes a
+    skewed join partition that adaptive execution can split, rather than a
+    window partition that has to sit in one task.
+    """
     rows = prepare_rows(bronze)
-    return latest_per_key(rows, [batch_column, ORDER_KEY], [F.col("order_date").desc_nulls_last()], ties="all")
+    keys = [batch_column, ORDER_KEY]
+    latest = rows.groupBy(*keys).agg(F.max("order_date").alias("__latest"))
+    joined = rows.join(latest, keys, "inner")
+    keep = F.col("__latest").isNull() | (F.col("order_date") == F.col("__latest"))
+    return joined.where(keep).select(*rows.columns)
