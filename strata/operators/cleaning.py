@@ -102,49 +102,58 @@ def clean_orders(bronze: DataFrame, clock: Column, batch_column: str = BATCH_COL
     return kept.transform(stamp_processed, clock).select(*SILVER_COLUMNS)
 
 
+# Raw values that break a tie between rows equal after normalisation.
+RAW_TIE_BREAK = ("order_id", "customer_id", "order_status", "region")
+
+
 def label_rejects(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFrame:
     """Every Bronze row with the reason cleaning rejects it (NULL when kept).
 
     Reasons in order of precedence: ``corrupt``, ``incomplete``,
     ``duplicate``. Columns keep their values as read; ``_dq_amount_valid``
-    is added for the rows that survive. Rejected rows never enter the
-    ranking window under a shared key: each is keyed by a hash of its own
-    values, so a flood of missing ids cannot pile into one task.
+    is added. The kept row of an order is the one :func:`clean_orders`
+    keeps; among rows equal after normalisation the smallest raw values win.
+
+    No step needs all rows of an order in one task: identical rows are
+    first collapsed into counted variants (a map-side aggregate), each
+    order's kept variant is a ``min`` aggregate, the variants join back to
+    it on the order key (a join adaptive execution can split when one order
+    is huge), and rows are expanded again from the counts.
     """
-    oid = trim_spaces(ORDER_KEY)
+    from strata.operators.ranking import latest_key
+
+    cols = bronze.columns
+    variants = bronze.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     corrupt = F.col(CORRUPT_COLUMN).isNotNull()
     incomplete = is_blank(ORDER_KEY) | is_blank("customer_id")
-    eligible = ~corrupt & ~incomplete
-    row_hash = F.xxhash64(*[F.col(c) for c in bronze.columns]).cast("string")
-    window_key = F.when(eligible, F.concat(F.lit("k"), oid)).otherwise(F.concat(F.lit("r"), row_hash))
-    order = [
-        F.col("__order_date").desc_nulls_last(),
-        F.col("_ingestion_timestamp").desc_nulls_last(),
-        F.col("order_amount").desc_nulls_last(),
-    ] + [F.col(f"__{c}" if c in ("order_status", "customer_id", "region") else c).asc_nulls_last() for c in TIE_BREAK]
-    w = Window.partitionBy(F.col(batch_column), F.col("__wkey")).orderBy(*order)
-    labelled = (
-        bronze.withColumns(
-            {
-                "__eligible": eligible,
-                "__corrupt": corrupt,
-                "__wkey": window_key,
-                "__order_date": F.col("order_date"),
-                "__order_status": normalize_code("order_status"),
-                "__customer_id": trim_spaces("customer_id"),
-                "__region": normalize_code("region"),
-            }
-        )
-        .withColumn("__rn", F.row_number().over(w))
-        .withColumn(
-            REASON,
-            F.when(F.col("__corrupt"), F.lit(CORRUPT))
-            .when(~F.col("__eligible"), F.lit(INCOMPLETE))
-            .when(F.col("__rn") > 1, F.lit(DUPLICATE)),
-        )
-        .withColumn("_dq_amount_valid", is_positive_finite("order_amount"))
+    variants = variants.withColumns(
+        {
+            "__corrupt": corrupt,
+            "__eligible": ~corrupt & ~incomplete,
+            "__oid": trim_spaces(ORDER_KEY),
+            "__n_order_status": normalize_code("order_status"),
+            "__n_customer_id": trim_spaces("customer_id"),
+            "__n_region": normalize_code("region"),
+        }
+    )
+    normalised = {"order_status": "__n_order_status", "customer_id": "__n_customer_id", "region": "__n_region"}
+    tie = tuple(normalised.get(c, c) for c in TIE_BREAK) + tuple(RAW_TIE_BREAK)
+    order = latest_key(tie_break=tie)
+    eligible = variants.where(F.col("__eligible")).withColumn("__key", order)
+    winners = eligible.groupBy(batch_column, "__oid").agg(F.min("__key").alias("__win"))
+    ranked = eligible.join(winners, [batch_column, "__oid"], "inner")
+    is_winner = F.col("__key").eqNullSafe(F.col("__win"))
+    kept = ranked.where(is_winner).select(*cols, F.lit(1).alias("__n"), F.lit(None).cast("string").alias(REASON))
+    dup_n = F.col("__copies") - F.when(is_winner, 1).otherwise(0)
+    dups = ranked.where(dup_n > 0).select(*cols, dup_n.alias("__n"), F.lit(DUPLICATE).alias(REASON))
+    rejected = variants.where(~F.col("__eligible")).select(
+        *cols,
+        F.col("__copies").alias("__n"),
+        F.when(F.col("__corrupt"), F.lit(CORRUPT)).otherwise(F.lit(INCOMPLETE)).alias(REASON),
     )
-    return labelled.drop(*[c for c in labelled.columns if c.startswith("__")])
+    every = kept.unionByName(dups).unionByName(rejected)
+    rows = every.withColumn("__rep", F.explode(F.array_repeat(F.lit(1), F.col("__n").cast("int"))))
+    return rows.select(*cols, REASON).withColumn("_dq_amount_valid", is_positive_finite("order_amount"))
 
 
 def reconcile_batches(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFrame:

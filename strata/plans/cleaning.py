@@ -155,7 +155,9 @@ labelled AS (
            ORDER BY order_date DESC NULLS LAST, _ingestion_timestamp DESC NULLS LAST, order_amount DESC NULLS LAST,
              upper(trim(order_status, ' ')) ASC NULLS LAST, trim(customer_id, ' ') ASC NULLS LAST,
              product_id ASC NULLS LAST, upper(trim(region, ' ')) ASC NULLS LAST,
-             _source_system ASC NULLS LAST, _source_file ASC NULLS LAST) > 1 THEN 'duplicate'
+             _source_system ASC NULLS LAST, _source_file ASC NULLS LAST,
+             order_id ASC NULLS LAST, customer_id ASC NULLS LAST, order_status ASC NULLS LAST,
+             region ASC NULLS LAST) > 1 THEN 'duplicate'
     END AS reject_reason,
     coalesce(order_amount > 0 AND NOT isnan(order_amount) AND order_amount < CAST('Infinity' AS DOUBLE), false)
       AS _dq_amount_valid
