@@ -125,3 +125,63 @@ def amount_outliers(silver: DataFrame, factor: float = AMOUNT_FACTOR, accuracy:
     return j.select("order_id", BATCH_COLUMN, "product_id", "order_amount", score.alias("score")).where(
         F.col("score") > F.lit(math.log10(factor))
     )
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def _hours(later, earlier):
+    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(float(MICROS_PER_HOUR))
+
+
+def batch_freshness(silver: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFrame:
+    """Per Silver batch: rows, orders, and how long after loading and after
+    the latest order time the batch was processed (hours)."""
+    g = silver.groupBy(batch_column).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("order_id").alias("orders"),
+        F.max("order_date").alias("latest_order_at"),
+        F.max("_ingestion_timestamp").alias("latest_load_at"),
+        F.max("_silver_processed_at").alias("processed_at"),
+    )
+    return g.select(
+        batch_column,
+        "rows",
+        "orders",
+        "latest_order_at",
+        "processed_at",
+        _hours(F.col("processed_at"), F.col("latest_load_at")).alias("load_to_process_hours"),
+        _hours(F.col("processed_at"), F.col("latest_order_at")).alias("order_to_process_hours"),
+    )
+
+
+# A feed date is unusual when its share of changed customers is more than
+# this factor above the median share of the preceding feed dates.
+CHANGE_SHARE_FACTOR = 2.0
+TRAILING_DATES = 7
+
+
+def change_share_drift(counts: DataFrame, factor: float = CHANGE_SHARE_FACTOR, trailing: int = TRAILING_DATES) -> DataFrame:
+    """Per feed date: share of restated customers whose tracked columns changed,
+    the median share of the ``trailing`` dates before, and a flag when the
+    share exceeds ``factor`` times that median. The input has one row per
+    feed date, so the window over dates is small."""
+    restated = F.col("changed_rows") + F.col("unchanged_rows")
+    share = F.when(restated > 0, F.col("changed_rows").cast("double") / restated)
+    w = Window.orderBy("feed_date").rowsBetween(-trailing, -1)
+    v = counts.withColumn("change_share", share)
+    # At most ``trailing`` values per row, so the median is taken from a small sorted list.
+    vals = F.array_sort(F.collect_list("change_share").over(w))
+    n = F.size(vals)
+    lo = F.element_at(vals, ((n + 1) / 2).cast("int"))
+    hi = F.element_at(vals, (n / 2 + 1).cast("int"))
+    mid = F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, lo).otherwise((F.element_at(vals, (n / 2).cast("int")) + hi) / 2)
+    v = v.withColumn("trailing_median", mid)
+    return v.select(
+        "feed_date",
+        restated.cast("long").alias("restated"),
+        "changed_rows",
+        "change_share",
+        "trailing_median",
+        F.coalesce(F.col("change_share") > F.lit(factor) * F.col("trailing_median"), F.lit(False)).alias("is_unusual"),
+    )

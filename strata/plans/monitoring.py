@@ -73,3 +73,27 @@ SELECT _source_file, count(DISTINCT _ingestion_timestamp) AS loads, count(*) AS
        min(_ingestion_timestamp) AS first_load, max(_ingestion_timestamp) AS last_load
 FROM bronze_orders GROUP BY _source_file HAVING count(DISTINCT _ingestion_timestamp) > 1
 """
+
+
+def silver_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per Silver batch, delay from loading and from the latest order to processing."""
+    return monitoring.batch_freshness(read_table(spark, base_dir, "silver_orders"))
+
+
+def customer_feed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed date, the share of restated customers that changed against the
+    median of the dates before."""
+    from strata.operators import history
+
+    feed = read_table(spark, base_dir, "customer_feed")
+    _, classified = history.replay_history(read_table(spark, base_dir, "customer_dim"), feed)
+    return monitoring.change_share_drift(history.change_counts(feed, classified))
+
+
+SILVER_FRESHNESS_SQL = """
+SELECT _ingestion_date, count(*) AS rows, count(DISTINCT order_id) AS orders,
+       max(order_date) AS latest_order_at, max(_silver_processed_at) AS processed_at,
+       (epoch_us(max(_silver_processed_at)) - epoch_us(max(_ingestion_timestamp))) / 3600000000.0 AS load_to_process_hours,
+       (epoch_us(max(_silver_processed_at)) - epoch_us(max(order_date))) / 3600000000.0 AS order_to_process_hours
+FROM silver_orders GROUP BY _ingestion_date
+"""

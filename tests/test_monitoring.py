@@ -149,3 +149,26 @@ def test_approx_profile_close_to_exact(spark, sf01):
         assert (r.row_count, r.null_count) == (e.row_count, e.null_count)
         tol = 0.05 if e.distinct_count > 1000 else 0.10
         assert abs(r.approx_distinct - e.distinct_count) <= tol * e.distinct_count
+
+
+def test_silver_freshness_matches_sql(spark, sf01):
+    assert_same(P.silver_freshness(spark, sf01), sf01, P.SILVER_FRESHNESS_SQL)
+
+
+def test_feed_drift_shares(spark, sf01):
+    rows = P.customer_feed_drift(spark, sf01).orderBy("feed_date").collect()
+    assert len(rows) == 90 and rows[0].trailing_median is None and not rows[0].is_unusual
+    for r in rows:
+        assert r.change_share is None or 0.0 <= r.change_share <= 1.0
+        assert r.is_unusual == bool(r.change_share is not None and r.trailing_median is not None
+                                    and r.change_share > 2.0 * r.trailing_median)
+
+
+def test_feed_drift_trailing_median_by_brute_force(spark, sf01):
+    from statistics import median
+
+    rows = P.customer_feed_drift(spark, sf01).orderBy("feed_date").collect()
+    for i, r in enumerate(rows):
+        window = [x.change_share for x in rows[max(0, i - 7):i] if x.change_share is not None]
+        want = median(window) if window else None
+        assert (r.trailing_median is None and want is None) or abs(r.trailing_median - want) < 1e-12
