@@ -111,9 +111,13 @@ def check_allowed_values(
     df: DataFrame, table: str, column: str, allowed: Sequence[str | None], limit: int = 20
 ) -> DataFrame:
     """Allowed-values result with the sorted sample of offenders."""
-    result = evaluate(df, [valid_values(table, column, allowed)]).withColumn("__one", F.lit(1))
-    sample = offender_sample(df, column, allowed, limit).withColumn("__one", F.lit(1))
-    return result.join(sample, "__one", "left").select(
+    result = evaluate(df, [valid_values(table, column, allowed)])
+    sample = offender_sample(df, column, allowed, limit)
+    both = result.unionByName(sample, allowMissingColumns=True)
+    one = both.agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("check_name", "status", "severity", "metric", "offenders")]
+    )
+    return one.select(
         "check_name", "status", "severity", "metric", F.coalesce("offenders", F.array().cast("array<string>")).alias("offenders")
     )
 
