@@ -43,13 +43,6 @@ def midnight_utc(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * F.lit(86_400))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows; otherwise
-    leave the join strategy to the planner."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def feed_rows(feed: DataFrame, day=None, date_col: str = "feed_date") -> DataFrame:
     """The feed rows of one effective date (all dates when ``day`` is None)."""
     return feed if day is None else feed.where(F.col(date_col) == _date(day))
@@ -217,6 +210,8 @@ def delta(
     small = feed.count() <= BROADCAST_ROWS
     cls = classify_changes(dim, feed, keys, tracked, broadcast_feed=small)
     changed = cls.where(F.col("change_type") == CHANGED).select(*keys)
+    if small:
+        changed = F.broadcast(changed)
     marked = _closing(dim.where(F.col("is_current")), changed, keys, e)
     closes = marked.where(F.col("__closing") & (F.col("valid_from") != e)).select(
         *[
