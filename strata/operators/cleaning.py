@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import is_blank, is_positive_finite, normalize_code, trim_spaces
-from strata.operators.ranking import latest_order, latest_per_key
+from strata.operators.ranking import latest_key, latest_order, latest_per_key
 from strata.schemas import BATCH_COLUMN, CORRUPT_COLUMN, SILVER_COLUMNS
 
 ORDER_KEY = "order_id"
@@ -120,8 +120,6 @@ def label_rejects(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFr
     it on the order key (a join adaptive execution can split when one order
     is huge), and rows are expanded again from the counts.
     """
-    from strata.operators.ranking import latest_key
-
     cols = bronze.columns
     variants = bronze.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     corrupt = F.col(CORRUPT_COLUMN).isNotNull()
@@ -164,8 +162,6 @@ def reconcile_batches(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> Da
     the latest-row ordering key. Everything combines map-side, so one order
     with a huge number of copies costs no more than any other.
     """
-    from strata.operators.ranking import latest_key
-
     corrupt = F.col(CORRUPT_COLUMN).isNotNull()
     incomplete = ~corrupt & (is_blank(ORDER_KEY) | is_blank("customer_id"))
     usable = prepare_rows(bronze)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import monitoring
+from strata.operators import history, monitoring
 from strata.sources.tables import read_table
 
 
@@ -83,8 +83,6 @@ def silver_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_feed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed date, the share of restated customers that changed against the
     median of the dates before."""
-    from strata.operators import history
-
     feed = read_table(spark, base_dir, "customer_feed")
     _, classified = history.replay_history(read_table(spark, base_dir, "customer_dim"), feed)
     return monitoring.change_share_drift(history.change_counts(feed, classified))

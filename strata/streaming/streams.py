@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.columns import cents, is_positive_finite, money_from_cents, trim_spaces, utc_date
 from strata.operators import files as FO
-from strata.operators.cleaning import TIE_BREAK, prepare_rows
+from strata.operators.cleaning import ORDER_KEY, TIE_BREAK, latest_order_rows, prepare_rows
 from strata.operators.ranking import latest_key
 from strata.schemas import BATCH_COLUMN, SILVER_COLUMNS
 from strata.sources import sinks
+from strata.plans.jobs import replay_job
 from strata.sources.landing import stream_landed_files
 
 
@@ -106,8 +107,6 @@ def clean_stream(
         if not days:
             return
         staged = spark.read.parquet(staging_path).where(F.col(BATCH_COLUMN).isin(days)).drop("batch_id")
-        from strata.operators.cleaning import ORDER_KEY, latest_order_rows
-
         kept = latest_order_rows(staged, [BATCH_COLUMN, ORDER_KEY]).withColumn("_silver_processed_at", clock)
         sinks.overwrite_partitions(kept.select(*SILVER_COLUMNS), silver_path)
 
@@ -217,8 +216,6 @@ def dimension_stream(
     :func:`strata.plans.jobs.replay_job`). Dates already applied are
     skipped, so a replayed micro-batch never applies a date twice.
     """
-    from strata.plans.jobs import replay_job
-
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files:
