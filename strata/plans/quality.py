@@ -167,3 +167,30 @@ WITH cols AS (
 SELECT DISTINCT rule_id, problem FROM p
 """
 
+
+
+def _profile_sql(columns: tuple[str, ...]) -> str:
+    parts = [
+        f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+        f"count(DISTINCT {c}) AS distinct_count FROM bronze_orders"
+        for c in columns
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_COLUMNS_SQL = _profile_sql(
+    (
+        "order_id",
+        "customer_id",
+        "product_id",
+        "order_amount",
+        "order_status",
+        "order_date",
+        "region",
+        "_corrupt_record",
+        "_source_system",
+        "_ingestion_timestamp",
+        "_ingestion_date",
+        "_source_file",
+    )
+)

@@ -156,3 +156,21 @@ def test_integrity_sweep_counts_pairs(spark):
     out = {r.customer_id: r for r in history.integrity(spark.createDataFrame(rows, DIM)).collect()}
     assert out["A"].overlapping_pairs == 3 and out["A"].current_versions == 2
     assert out["B"].overlapping_pairs == 0 and out["B"].bad_intervals == 1
+
+
+def test_change_counts_equal_stepwise_classification(spark, sf01):
+    feed = P.read_table(spark, sf01, "customer_feed").where(F.col("feed_date") <= F.lit(D(2025, 4, 5)))
+    dim_path = P.table_path(sf01, "customer_dim")
+    _, classified = history.replay_history(spark.read.parquet(dim_path), feed)
+    counts = {r.feed_date: r for r in history.change_counts(feed, classified).collect()}
+    out = workspace.new_folder(spark, "replay-steps")
+    jobs.stepwise_replay_job(spark, dim_path, feed, out)
+    before = spark.read.parquet(dim_path)
+    for name in jobs.sinks.version_names(spark, out):
+        day = D.fromisoformat(name.split("-", 1)[1])
+        today = history.clean_feed(history.feed_rows(feed, day))
+        kinds = {r.change_type: r["count"] for r in history.classify_changes(before, today).groupBy("change_type").count().collect()}
+        row = counts[day]
+        assert (row.new_rows, row.changed_rows, row.unchanged_rows) == (
+            kinds.get("NEW", 0), kinds.get("CHANGED", 0), kinds.get("UNCHANGED", 0)), day
+        before = spark.read.parquet(f"{out}/{name}")

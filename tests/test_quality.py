@@ -16,6 +16,7 @@ from strata.plans import quality as P
         "check_allowed_values",
         "check_count_drift",
         "validate_quality_rules",
+        "profile_columns",
     ],
 )
 def test_checks_match_sql(spark, sf01, name):
@@ -96,3 +97,46 @@ def test_latest_drift_with_one_batch_is_info(spark):
     df = spark.createDataFrame([(dt.date(2025, 1, 1),)] * 3, "_ingestion_date date")
     r = Q.latest_drift(df, "t", "_ingestion_date", 20.0).first()
     assert (r.status, r.severity, r.metric) == ("PASSED", "INFO", None)
+
+
+def _rule_metric(con, r):
+    """The metric of one rule computed directly in DuckDB."""
+    t, c, kind = r["table_name"], r["column_name"], r["check_type"]
+    if kind == "not_empty":
+        return con.execute(f"SELECT count(*) FROM {t}").fetchone()[0]
+    if kind == "no_nulls":
+        return con.execute(f"SELECT count(*) FROM {t} WHERE {c} IS NULL").fetchone()[0]
+    if kind == "no_duplicates":
+        return con.execute(f"SELECT count(*) - count(DISTINCT coalesce({c}, chr(0))) FROM {t}").fetchone()[0]
+    if kind == "valid_values":
+        vals = [v for v in r["allowed_values"] if v is not None]
+        quoted = ", ".join("'" + v.replace("'", "''") + "'" for v in vals)
+        return con.execute(f"SELECT count(DISTINCT {c}) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({quoted})").fetchone()[0]
+    day = con.execute(f"SELECT max(_ingestion_date) FROM {t}").fetchone()[0]
+    cur = con.execute(f"SELECT count(*) FROM {t} WHERE _ingestion_date = DATE '{day}'").fetchone()[0]
+    prev = con.execute(f"SELECT count(*) FROM {t} WHERE _ingestion_date = DATE '{day}' - INTERVAL 1 DAY").fetchone()[0]
+    return None if prev == 0 else abs(cur - prev) / prev * 100
+
+
+def test_suite_metrics_by_brute_force(spark, sf01):
+    from oracle import duck
+
+    con = duck(sf01)
+    rules_rows = [r.asDict() for r in P.read_table(spark, sf01, "dq_rules").where("enabled").collect()]
+    got = {r.rule_id: r for r in P.quality_suite(spark, sf01).collect()}
+    assert set(got) == {r["rule_id"] for r in rules_rows}
+    for r in rules_rows:
+        want = _rule_metric(con, r)
+        res = got[r["rule_id"]]
+        if want is None:
+            assert res.metric is None and res.status == "PASSED" and res.severity == "INFO"
+            continue
+        assert abs(res.metric - want) < 1e-9, r
+        ok = {"not_empty": want > 0, "row_count_drift": want <= (r["threshold_pct"] or 0)}.get(r["check_type"], want == 0)
+        assert res.status == ("PASSED" if ok else "FAILED"), r
+        assert res.severity == r["severity"]
+    gate = {g.table_name: g for g in P.quality_gate(spark, sf01).collect()}
+    for t, g in gate.items():
+        mine = [x for x in got.values() if x.check_name.startswith(t + ".")]
+        assert g.failed_critical == sum(x.status == "FAILED" and x.severity == "CRITICAL" for x in mine)
+        assert g.failed_warning == sum(x.status == "FAILED" and x.severity == "WARNING" for x in mine)
