@@ -118,10 +118,13 @@ def label_rejects(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFr
     first collapsed into counted variants (a map-side aggregate), each
     order's kept variant is a ``min`` aggregate, the variants join back to
     it on the order key (a join adaptive execution can split when one order
-    is huge), and rows are expanded again from the counts.
+    is huge), and rows are expanded again from the counts. Copies are only
+    collapsed within one input split (the split id is part of the variant),
+    so even a pile of identical rows is expanded again by many tasks.
     """
     cols = bronze.columns
-    variants = bronze.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    salted = bronze.withColumn("__split", F.spark_partition_id())
+    variants = salted.groupBy(*cols, "__split").agg(F.count(F.lit(1)).alias("__copies"))
     corrupt = F.col(CORRUPT_COLUMN).isNotNull()
     incomplete = is_blank(ORDER_KEY) | is_blank("customer_id")
     variants = variants.withColumns(
@@ -136,7 +139,7 @@ def label_rejects(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFr
     )
     normalised = {"order_status": "__n_order_status", "customer_id": "__n_customer_id", "region": "__n_region"}
     tie = tuple(normalised.get(c, c) for c in TIE_BREAK) + tuple(RAW_TIE_BREAK)
-    order = latest_key(tie_break=tie)
+    order = F.struct(latest_key(tie_break=tie).alias("k"), F.col("__split").alias("s"))
     eligible = variants.where(F.col("__eligible")).withColumn("__key", order)
     winners = eligible.groupBy(batch_column, "__oid").agg(F.min("__key").alias("__win"))
     ranked = eligible.join(winners, [batch_column, "__oid"], "inner")
