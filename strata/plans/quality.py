@@ -194,3 +194,9 @@ PROFILE_COLUMNS_SQL = _profile_sql(
         "_source_file",
     )
 )
+
+APPROX_TOP_PRODUCTS_SQL = """
+SELECT product_id, count(*) AS approx_orders FROM silver_orders
+WHERE order_status = 'COMPLETED' AND product_id IS NOT NULL
+GROUP BY product_id ORDER BY approx_orders DESC, product_id ASC LIMIT 20
+"""

@@ -17,6 +17,7 @@ from strata.plans import quality as P
         "check_count_drift",
         "validate_quality_rules",
         "profile_columns",
+        "approx_top_products",
     ],
 )
 def test_checks_match_sql(spark, sf01, name):
