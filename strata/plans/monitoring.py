@@ -95,3 +95,16 @@ SELECT _ingestion_date, count(*) AS rows, count(DISTINCT order_id) AS orders,
        (epoch_us(max(_silver_processed_at)) - epoch_us(max(order_date))) / 3600000000.0 AS order_to_process_hours
 FROM silver_orders GROUP BY _ingestion_date
 """
+
+BATCH_VOLUME_ANOMALIES_SQL = """
+WITH c AS (SELECT _ingestion_date AS d, _source_system AS s, count(*) AS n FROM bronze_orders GROUP BY 1, 2),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM c),
+systems AS (SELECT DISTINCT s FROM c),
+grid AS (SELECT days.d, systems.s FROM days JOIN systems ON true),
+v AS (SELECT g.d, g.s, coalesce(c.n, 0) AS n FROM grid g LEFT JOIN c ON g.d = c.d AND g.s = c.s),
+m AS (SELECT *, median(n) OVER (PARTITION BY s, dayofweek(d)) AS med FROM v)
+SELECT d AS batch_date, s AS _source_system, n AS row_count,
+       abs(log2((n + 1.0) / (med + 1.0))) AS score,
+       abs(log2((n + 1.0) / (med + 1.0))) > log2(1.5) AS is_anomaly
+FROM m
+"""

@@ -10,7 +10,9 @@ from strata.plans import monitoring as P
 from strata.plans import quality as QP
 
 
-@pytest.mark.parametrize("name", ["late_arrival_report", "order_status_transitions", "repeated_bronze_loads"])
+@pytest.mark.parametrize(
+    "name", ["late_arrival_report", "order_status_transitions", "repeated_bronze_loads", "batch_volume_anomalies"]
+)
 def test_monitoring_matches_sql(spark, sf01, name):
     assert_same(getattr(P, name)(spark, sf01), sf01, getattr(P, name.upper() + "_SQL"))
 
