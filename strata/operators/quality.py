@@ -179,6 +179,20 @@ def gate(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return g.select(*by, (F.col("failed_critical") == 0).alias("passed"), "failed_critical", "failed_warning")
 
 
+class GateClosed(RuntimeError):
+    """A critical check failed, so the checked layer must not be published."""
+
+
+def enforce(results: DataFrame, what: str = "table") -> None:
+    """Raise :class:`GateClosed` when some CRITICAL check in ``results`` failed.
+
+    Call it between writing a layer to staging and publishing it, so a
+    failed table blocks everything downstream.
+    """
+    if not verdict(results):
+        raise GateClosed(f"a critical check failed for {what}")
+
+
 def verdict(results: DataFrame) -> bool:
     """True when no CRITICAL check failed; an empty suite passes."""
     bad = results.where((F.col("status") == F.lit(FAILED)) & (F.col("severity") == F.lit(CRITICAL)))

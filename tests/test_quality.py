@@ -141,3 +141,10 @@ def test_suite_metrics_by_brute_force(spark, sf01):
         mine = [x for x in got.values() if x.check_name.startswith(t + ".")]
         assert g.failed_critical == sum(x.status == "FAILED" and x.severity == "CRITICAL" for x in mine)
         assert g.failed_warning == sum(x.status == "FAILED" and x.severity == "WARNING" for x in mine)
+
+
+def test_enforce_blocks_on_critical_failure(spark):
+    df = spark.createDataFrame([(None,)], "k string")
+    with pytest.raises(Q.GateClosed):
+        Q.enforce(Q.evaluate(df, [Q.no_nulls("t", "k")]))
+    Q.enforce(Q.evaluate(df, [Q.no_nulls("t", "k", severity="WARNING")]))  # warnings never block
