@@ -83,7 +83,7 @@ def spanning_links(values: np.ndarray, most_bits: int) -> Iterator[tuple[int, np
         if not reached:
             reached, left = [int(left[0])], left[1:]
         at = reached.pop()
-        differing = values[left] ^ values[at]
+        differing = (values[left] ^ values[at]).view(np.uint64)
         equal_bytes = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
         near = equal_bytes >= 8 - most_bits
         near[near] = np.bitwise_count(differing[near]) <= most_bits
