@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 900_000
 
 
 def default_path() -> str:
