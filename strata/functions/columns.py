@@ -21,7 +21,8 @@ def _col(c: str | Column) -> Column:
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def timestamp_utc(value: str | _dt.datetime) -> Column:
@@ -59,13 +60,13 @@ def is_positive_finite(c: str | Column) -> Column:
 
 
 def cents(c: str | Column) -> Column:
-    """Money as whole cents (``long``). NaN and NULL give NULL.
+    """Money as whole cents, in a decimal without fraction. NaN, infinity and NULL give NULL.
 
     Amounts are two-decimal values stored as doubles; summing them as
-    integers keeps totals exact and makes rounding deterministic.
+    whole numbers keeps totals exact and makes rounding deterministic. Only
+    amounts of 1e26 and more, which no total could hold, give NULL as well.
     """
-    x = _col(c)
-    return F.when(~F.isnan(x), F.round(x * F.lit(100.0)).cast("long"))
+    return F.round(_col(c) * F.lit(100.0)).try_cast("decimal(28,0)")
 
 
 def money_from_cents(c: str | Column) -> Column:
@@ -78,4 +79,4 @@ def half_up_mean_cents(total_cents: str | Column, n: str | Column) -> Column:
     numerator = F.lit(2) * _col(total_cents) + _col(n)
     denominator = F.lit(2) * _col(n)
     exact_multiple = numerator - F.pmod(numerator, denominator)
-    return (exact_multiple / denominator).cast("long")
+    return (exact_multiple / denominator).cast("decimal(38,0)")

@@ -34,8 +34,11 @@ def strip_bom(line: str | Column) -> Column:
 
 
 def field_count(line: str | Column) -> Column:
-    """Number of comma-separated fields, commas inside quotes not counted."""
-    unquoted = F.regexp_replace(_col(line), r'"(?:[^"]|"")*"', "")
+    """Number of comma-separated fields, commas inside quotes not counted.
+
+    As for the parser, a quote opens a quoted field only where the field begins.
+    """
+    unquoted = F.regexp_replace(_col(line), r'(^|,)(?:"[^"]*+")++', "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 

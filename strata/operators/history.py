@@ -28,7 +28,6 @@ KEY = "customer_id"
 TRACKED = ("customer_name", "city")
 PAYLOAD = ("customer_name", "email", "city", "segment")
 NEW, CHANGED, UNCHANGED = "NEW", "CHANGED", "UNCHANGED"
-BROADCAST_ROWS = 2_000_000
 
 
 def _date(d) -> Column:
@@ -88,7 +87,6 @@ def classify_changes(
     keys: Sequence[str] = (KEY,),
     tracked: Sequence[str] = TRACKED,
     null_safe: bool = True,
-    broadcast_feed: bool = False,
 ) -> DataFrame:
     """Label each feed row NEW, CHANGED or UNCHANGED against the current versions.
 
@@ -98,14 +96,11 @@ def classify_changes(
     ``null_safe=False`` compares with plain equality, so a change to or from
     NULL is missed. Adds ``change_type``.
 
-    The current versions meet the feed in an inner join, which can take the
-    feed as its broadcast side (``broadcast_feed``), so the dimension is
-    only scanned, never shuffled; the per-key result is then attached to the
-    feed, both sides feed-sized.
+    The current versions meet the feed in an inner join, so that Spark may
+    broadcast the feed when it is small enough and only scan the dimension; the
+    per-key result is then attached to the feed, both sides feed-sized.
     """
     fside = feed.select(*keys, *[F.col(c).alias(f"__f_{c}") for c in tracked])
-    if broadcast_feed:
-        fside = F.broadcast(fside)
     cur = dim.where(F.col("is_current")).select(*keys, *[F.col(c).alias(f"__cur_{c}") for c in tracked])
     eq = F.lit(True)
     for c in tracked:
@@ -160,26 +155,17 @@ def merge(
     keys: Sequence[str] = (KEY,),
     tracked: Sequence[str] = TRACKED,
     payload: Sequence[str] = PAYLOAD,
-    broadcast_rows: int | None = BROADCAST_ROWS,
-    feed_size: int | None = None,
 ) -> DataFrame:
     """The whole dimension after applying one day's cleaned feed.
 
     Current versions of CHANGED keys close at the effective date (a version
     that started that same day is replaced instead), NEW and CHANGED keys
     get an open version, and every other stored row is returned as is.
-    ``feed`` holds one row per key (see :func:`clean_feed`). The feed is
-    broadcast when it has at most ``broadcast_rows`` rows; pass
-    ``feed_size`` when it is already known to skip counting it.
+    ``feed`` holds one row per key (see :func:`clean_feed`).
     """
     e = _date(effective_date)
-    if broadcast_rows and feed_size is None:
-        feed_size = feed.count()
-    small = bool(broadcast_rows) and feed_size <= broadcast_rows
-    cls = classify_changes(dim, feed, keys, tracked, broadcast_feed=small)
+    cls = classify_changes(dim, feed, keys, tracked)
     changed = cls.where(F.col("change_type") == CHANGED).select(*keys)
-    if small:
-        changed = F.broadcast(changed)
     marked = _closing(dim, changed, keys, e)
     replaced = F.col("__closing") & (F.col("valid_from") == e)
     kept = marked.where(~replaced).select(
@@ -208,11 +194,8 @@ def delta(
     dimension into the output of :func:`merge`.
     """
     e = _date(effective_date)
-    small = feed.count() <= BROADCAST_ROWS
-    cls = classify_changes(dim, feed, keys, tracked, broadcast_feed=small)
+    cls = classify_changes(dim, feed, keys, tracked)
     changed = cls.where(F.col("change_type") == CHANGED).select(*keys)
-    if small:
-        changed = F.broadcast(changed)
     marked = _closing(dim.where(F.col("is_current")), changed, keys, e)
     closes = marked.where(F.col("__closing") & (F.col("valid_from") != e)).select(
         *[
@@ -228,10 +211,14 @@ def delta(
 
 
 def apply_delta(dim: DataFrame, changes: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Upsert ``changes`` into ``dim`` keyed on (key, ``valid_from``)."""
+    """Upsert ``changes`` into the current versions of ``dim``, keyed on (key, ``valid_from``).
+
+    Closed versions stay, also one that began on the same day as a changed one.
+    """
     on = [*keys, "valid_from"]
-    rest = dim.join(changes.select(*on), on, "left_anti").select(*dim.columns)
-    return rest.unionByName(changes.drop("change_kind").select(*dim.columns))
+    is_open = F.coalesce("is_current", F.lit(False))
+    rest = dim.where(is_open).join(changes.select(*on), on, "left_anti").select(*dim.columns)
+    return rest.unionByName(dim.where(~is_open)).unionByName(changes.drop("change_kind").select(*dim.columns))
 
 
 def as_of(dim: DataFrame, day) -> DataFrame:

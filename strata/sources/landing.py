@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from strata.schemas import CORRUPT_COLUMN, ORDER_SCHEMA
 
+#: The file source skips files older than this; its default of a week loses late ones.
+MAX_FILE_AGE = "36500d"
 FILE_COLUMNS = ("source_file", "modified_at", "content")
 
 
@@ -38,6 +40,7 @@ def stream_landed_files(spark: SparkSession, landing: str, max_files: int | None
     """The same frame as a file stream: each new file arrives once, in
     modification-time order."""
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return files_frame(reader.load(landing))

@@ -49,13 +49,9 @@ def overwrite_batch(df: DataFrame, path: str, day: str | _dt.date, column: str =
     df.drop(column).write.mode("overwrite").parquet(partition_path(path, day, column))
 
 
-def write_snapshot(df: DataFrame, path: str, files: int = 4) -> None:
-    """Replace a whole table, written as at most ``files`` files.
-
-    ``repartition`` rather than ``coalesce``: the upstream stage keeps its
-    full parallelism and only the final write is narrowed.
-    """
-    df.repartition(files).write.mode("overwrite").parquet(path)
+def write_snapshot(df: DataFrame, path: str) -> None:
+    """Replace a whole table, in files sized by adaptive execution."""
+    df.hint("rebalance").write.mode("overwrite").parquet(path)
 
 
 def version_names(spark: SparkSession, base: str) -> list[str]:

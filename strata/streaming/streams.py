@@ -13,7 +13,7 @@ from strata.operators.ranking import latest_key
 from strata.schemas import BATCH_COLUMN, SILVER_COLUMNS
 from strata.sources import sinks
 from strata.plans.jobs import replay_job
-from strata.sources.landing import stream_landed_files
+from strata.sources.landing import MAX_FILE_AGE, stream_landed_files
 
 
 def _start(writer, checkpoint: str, available_now: bool, trigger_seconds: int | None) -> StreamingQuery:
@@ -73,7 +73,7 @@ def file_quality_stream(
 def bronze_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Bronze rows arriving as Parquet files under ``source``."""
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)
@@ -106,7 +106,8 @@ def clean_stream(
         days = [r[0] for r in batch.select(BATCH_COLUMN).distinct().collect()]
         if not days:
             return
-        staged = spark.read.parquet(staging_path).where(F.col(BATCH_COLUMN).isin(days)).drop("batch_id")
+        # The schema is given, as the staging table may still be without any file.
+        staged = spark.read.schema(rows.schema).parquet(staging_path).where(F.col(BATCH_COLUMN).isin(days))
         kept = latest_order_rows(staged, [BATCH_COLUMN, ORDER_KEY]).withColumn("_silver_processed_at", clock)
         sinks.overwrite_partitions(kept.select(*SILVER_COLUMNS), silver_path)
 
@@ -211,19 +212,25 @@ def dimension_stream(
 ) -> StreamingQuery:
     """Merge customer feed dates into the dimension as they arrive.
 
-    Each micro-batch applies its feed dates in ascending order on top of
-    the latest stored version, one stored version per date (see
-    :func:`strata.plans.jobs.replay_job`). Dates already applied are
-    skipped, so a replayed micro-batch never applies a date twice.
+    Feed rows are kept in a staging table beside the checkpoint, under their
+    micro-batch. The dates that a micro-batch brings rows for are then applied
+    from all of their staged rows, on top of the version before them, and
+    later dates again after them (see :func:`strata.plans.jobs.replay_job`). A
+    date that comes in several micro-batches, or late, thus ends up as if it
+    had come at once, and a replayed micro-batch changes nothing.
     """
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     feed_stream = reader.parquet(source)
+    staging_path = f"{checkpoint.rstrip('/')}-feed"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        replay_job(spark, dim_path, batch, out_base)
+        batch.write.mode("overwrite").parquet(_batch_dir(staging_path, batch_id))
+        feed = spark.read.schema(batch.schema).parquet(staging_path)
+        days = [r[0] for r in batch.select("feed_date").distinct().collect() if r[0] is not None]
+        replay_job(spark, dim_path, feed, out_base, again=days)
 
     writer = feed_stream.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now, None)

@@ -70,13 +70,12 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+def mark_done(spark: SparkSession, table: str, labels: list[str]) -> None:
+    """Record parts of a table as complete, after their data is written."""
+    for label in labels:
+        write_marker(spark, f"{table.rstrip('/')}/_done/{label}")
+
+
+def done_labels(spark: SparkSession, table: str) -> list[str]:
+    """The parts of a table recorded as complete, in ascending order."""
+    return list_names(spark, f"{table.rstrip('/')}/_done")

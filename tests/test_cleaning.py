@@ -106,9 +106,7 @@ def test_backfill_restart_skips_written(spark, sf01):
 
 
 def test_plan_prunes_batch(spark, sf01):
-    bronze = spark.read.parquet(table_path(sf01, "bronze_orders"))
     plan = cleaning.clean_orders(P.read_table(spark, sf01, "bronze_orders").where(
         F.col("_ingestion_date") == F.lit(dt.date(2025, 6, 2))), timestamp_utc("2025-07-07 00:00:00"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(_ingestion_date), EqualTo(_ingestion_date" in text
-    assert bronze is not None

@@ -49,32 +49,44 @@ def _feed(day, rows):
     return [(day, k, n, e, c, s, at) for k, n, e, c, s in rows]
 
 
-def test_worked_example(spark):
-    # Made-up customers and cities for the test.
+def test_merge_on_one_feed_date(spark):
+    """Made-up customers: one moves twice, one returns, one is renamed on the day its version began."""
+    day = D(2025, 8, 20)
     dim = spark.createDataFrame(
         [
-            ("C001", "Ann", "a@x", "Paris", "SMB", D(2023, 1, 1), OPEN, True, None),
-            ("C002", "Bob", "b@x", "Rome", "SMB", D(2023, 1, 1), OPEN, True, None),
-            ("C003", "Cy", "c@x", "Oslo", "SMB", D(2023, 1, 1), OPEN, True, None),
+            ("mover", "Ida", None, "Turin", "SMB", D(2021, 2, 3), D(2025, 1, 9), False, None),
+            ("mover", "Ida", None, "Genoa", "SMB", D(2025, 1, 9), OPEN, True, None),
+            ("returner", "Kai", None, "Graz", None, D(2020, 6, 1), D(2022, 6, 1), False, None),
+            ("renamed", "Lou", None, "Linz", None, day, OPEN, True, None),
         ],
         DIM,
     )
-    e = D(2024, 5, 7)
-    feed = spark.createDataFrame(
-        _feed(e, [("C001", "Ann", "a@x", "Lyon", "SMB"), ("C002", "Bob", "new@x", "Rome", "ENT"), ("C004", "Di", "d@x", "Bern", "SMB")]),
-        FEED,
-    )
-    out = history.merge(dim, history.clean_feed(feed), e, timestamp_utc("2024-05-07 00:00:00"))
-    got = sorted((r.customer_id, r.city, r.valid_from, r.valid_to, r.is_current) for r in out.collect())
+    rows = [("mover", "Ida", None, "Turin", "SMB"), ("returner", "Kai", None, "Graz", None), ("renamed", "Lu", None, "Linz", None)]
+    feed = history.clean_feed(spark.createDataFrame(_feed(day, rows), FEED))
+    clock = timestamp_utc("2025-08-20 00:00:00")
+    out = history.merge(dim, feed, day, clock)
+    got = sorted((r.customer_id, r.valid_from, r.valid_to, r.customer_name, r.city) for r in out.collect())
     assert got == [
-        ("C001", "Lyon", e, OPEN, True),
-        ("C001", "Paris", D(2023, 1, 1), e, False),
-        ("C002", "Rome", D(2023, 1, 1), OPEN, True),  # untracked change only
-        ("C003", "Oslo", D(2023, 1, 1), OPEN, True),  # absent from the feed
-        ("C004", "Bern", e, OPEN, True),
+        ("mover", D(2021, 2, 3), D(2025, 1, 9), "Ida", "Turin"),
+        ("mover", D(2025, 1, 9), day, "Ida", "Genoa"),
+        ("mover", day, OPEN, "Ida", "Turin"),
+        ("renamed", day, OPEN, "Lu", "Linz"),
+        ("returner", D(2020, 6, 1), D(2022, 6, 1), "Kai", "Graz"),
+        ("returner", day, OPEN, "Kai", "Graz"),
     ]
 
 
+def test_upsert_keeps_closed_versions_that_began_the_same_day(spark):
+    begin, day = D(2025, 3, 1), D(2025, 3, 9)
+    dim = spark.createDataFrame(
+        [("K", "n", None, "Oslo", None, begin, begin, False, None), ("K", "n", None, "Bonn", None, begin, OPEN, True, None)], DIM
+    )
+    feed = history.clean_feed(spark.createDataFrame(_feed(day, [("K", "n", None, "Kiel", None)]), FEED))
+    clock = timestamp_utc("2025-03-09 00:00:00")
+    upserted = history.apply_delta(dim, history.delta(dim, feed, day, clock))
+    assert spark_rows(upserted) == spark_rows(history.merge(dim, feed, day, clock)) and upserted.count() == 3
+
+
 def test_null_safe_change_and_earlier_date_rejected(spark):
     dim = spark.createDataFrame([("K", "n", None, None, None, D(2024, 1, 1), OPEN, True, None)], DIM)
     e = D(2024, 2, 1)

@@ -96,7 +96,6 @@ def test_plan_uses_group_limit_and_no_python(spark, sf01):
     plan = Q.daily_revenue_by_region(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
-    assert F is not None
 
 
 @pytest.mark.parametrize(

@@ -3,11 +3,11 @@ import math
 
 import pytest
 
-from conftest import data_dir
 from oracle import assert_same, duck
 from strata.operators import monitoring
 from strata.plans import monitoring as P
 from strata.plans import quality as QP
+from table_dirs import data_dir
 
 
 @pytest.mark.parametrize(

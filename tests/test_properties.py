@@ -111,6 +111,6 @@ def test_replay_keeps_scd2_laws(spark, spec):
     step = dim
     for d in sorted({start + dt.timedelta(days=x) for x, k, _, _ in spec if k is not None}):
         today = history.clean_feed(history.feed_rows(feed, d))
-        step = history.merge(step, today, d, history.midnight_utc(F.lit(d)), broadcast_rows=None)
+        step = history.merge(step, today, d, history.midnight_utc(F.lit(d)))
         step = spark.createDataFrame(step.collect(), DIM)
     assert spark_rows(step) == spark_rows(final)

@@ -89,7 +89,6 @@ def test_profile_counts(spark):
     out = {r.column_name: r for r in P.profiling.profile_columns(df).collect()}
     assert (out["x"].null_count, out["x"].distinct_count) == (1, 2)
     assert (out["s"].null_count, out["s"].distinct_count) == (1, 2)
-    assert rules.CHECK_TYPES
 
 
 def test_latest_drift_with_one_batch_is_info(spark):
