@@ -14,7 +14,8 @@ import functools
 import math
 import os
 import re
-from collections.abc import Iterator, Sequence
+import struct
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import ahocorasick
@@ -30,10 +31,25 @@ from strata.llm.tables import read_table
 SPACE = "▁"
 #: No piece has a space mark after another character, so these units are encoded one by one.
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+LATIN = "A-Za-zÀ-ɏḀ-ỿ"
+#: Smaller units, for models without pieces that join Latin letters to anything else.
+SHORT_UNIT = re.compile(f"{SPACE}*[{LATIN}]+|{SPACE}*[^{SPACE}{LATIN}]+|{SPACE}+")
 REMEMBERED_UNITS = 500_000
 UNKNOWN_PENALTY = 10.0
 
 
+class _Units(dict):
+    """The ids of every unit met so far."""
+
+    def __init__(self, segment: Callable[[str], bytes]):
+        super().__init__()
+        self.segment = segment
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self[unit] = self.segment(unit)
+        return ids
+
+
 class Pieces:
     """The pieces of a model file, with ``merges`` true for a merge (BPE) model."""
 
@@ -62,7 +78,8 @@ class Pieces:
                 self.automaton.add_word(self.names[i], (len(self.names[i]), i))
         self.automaton.make_automaton()
         self.apart = functools.lru_cache(maxsize=1_000_000)(lambda a, b: self._apart(self.names[a], self.names[b]))
-        self.known: dict[str, bytes] = {}
+        self.unit = SHORT_UNIT if all(SHORT_UNIT.fullmatch(self.names[i]) for i in plain) else UNIT
+        self.known = _Units(self._segment)
 
     def _undo_merges(self, plain: list[int]) -> None:
         """For each piece, the parts at its left and right edge while it was being merged.
@@ -102,54 +119,60 @@ class Pieces:
 
     def _segment(self, unit: str) -> bytes:
         """The ids of one unit, as 32-bit numbers."""
-        size, merges, scores, apart = len(unit), self.merges, self.scores, self.apart
+        before, piece = self._merged_way(unit) if self.merges else self._best_way(unit)
+        ids, end = [], len(unit)
+        while end:
+            start = before[end]
+            if piece[end] >= 0:
+                ids.append(piece[end])
+            elif self.bytes:
+                ids += [self.bytes[b] for b in reversed(unit[start:end].encode())]
+            else:
+                ids.append(self.model.unk_id())
+            end = start
+        return struct.pack(f"={len(ids)}i", *reversed(ids))
+
+    def _merged_way(self, unit: str) -> tuple[list[int], list[int]]:
+        """For each position of a merge model: where the piece that ends there begins, and which it is."""
+        characters, apart = self.characters, self.apart
+        piece = [-1, *(characters.get(character, -1) for character in unit)]
+        before, found = list(range(-1, len(unit))), -1
+        for last, (length, i) in self.automaton.iter(unit):
+            if last != found:
+                start = last + 1 - length
+                if piece[start] < 0 or apart(piece[start], i):
+                    piece[last + 1], before[last + 1], found = i, start, last
+        return before, piece
+
+    def _best_way(self, unit: str) -> tuple[list[int], list[int]]:
+        """The same for a unigram model, by the highest sum of scores."""
+        size, scores = len(unit), self.scores
         best, before, piece = [-math.inf] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
         best[0], settled = 0.0, 0
+
+        def settle(until: int) -> None:
+            """Try the single character that ends at each position, known or not."""
+            for end in range(settled + 1, until + 1):
+                i = self.characters.get(unit[end - 1], -1)
+                score = best[end - 1] + (scores[i] if i >= 0 else self.unknown_score)
+                if score > best[end]:
+                    best[end], before[end], piece[end] = score, end - 1, i
+
         for last, (length, i) in self.automaton.iter(unit):
-            end, start = last + 1, last + 1 - length
-            if merges and piece[end] >= 0:
-                continue
             if settled < last:
-                self._settle(unit, best, before, piece, settled, last)
+                settle(last)
                 settled = last
-            if merges:
-                better = not start or piece[start] < 0 or apart(piece[start], i)
-            else:
-                better = best[start] + scores[i] > best[end]
-            if better:
-                best[end], before[end], piece[end] = best[start] + scores[i], start, i
-        self._settle(unit, best, before, piece, settled, size)
-        ids = []
-        while size:
-            start = before[size]
-            if piece[size] >= 0:
-                ids.append(piece[size])
-            elif self.bytes:
-                ids += [self.bytes[b] for b in reversed(unit[start:size].encode())]
-            else:
-                ids.append(self.model.unk_id())
-            size = start
-        return np.array(ids[::-1], np.int32).tobytes()
-
-    def _settle(self, unit: str, best: list[float], before: list[int], piece: list[int], done: int, until: int) -> None:
-        """Try the single character that ends at each position, known or not."""
-        for end in range(done + 1, until + 1):
-            if self.merges and piece[end] >= 0:
-                continue
-            i = self.characters.get(unit[end - 1], -1)
-            score = best[end - 1] + (self.scores[i] if i >= 0 else self.unknown_score)
-            if score > best[end]:
-                best[end], before[end], piece[end] = score, end - 1, i
+            start = last + 1 - length
+            if best[start] + scores[i] > best[last + 1]:
+                best[last + 1], before[last + 1], piece[last + 1] = best[start] + scores[i], start, i
+        settle(size)
+        return before, piece
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         if len(self.known) > REMEMBERED_UNITS:
-            self.known.clear()
-        units = UNIT.findall(self.model.normalize(text))
-        for unit in set(units):
-            if unit not in self.known:
-                self.known[unit] = self._segment(unit)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, units)), np.int32)
+            self.known = _Units(self._segment)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.unit.findall(self.model.normalize(text)))), np.int32)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of the ids, without the space that encoding puts first.
