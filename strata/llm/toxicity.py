@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from strata.llm.tables import read_table, stored
+from strata.llm.tables import read_table
 
 #: The word table has 2 ** WORD_BITS slots.
 WORD_BITS = 20
@@ -159,7 +159,7 @@ def score_toxicity(
     # Drops most texts without a label before the shuffle. The broadcast has one row per slot at most.
     slots = known.select(slot("of").alias("slot")).distinct()
     likely = rows.join(F.broadcast(slots), slot("id") == F.col("slot"), "left_semi")
-    labelled = stored(likely.join(known, F.col("id") == F.col("of")).select("text", "toxic"), "labelled-texts")
+    labelled = likely.join(known, F.col("id") == F.col("of")).select("text", "toxic")
     context, model = df.sparkSession.sparkContext, train(labelled)
     learnt, ratios = context.broadcast(model), context.broadcast(model.ratios(np.arange(1 << WORD_BITS)).astype(np.float32))
 
@@ -170,8 +170,10 @@ def score_toxicity(
             features = likelihoods(learnt.value.ratios(slots, toxic), sizes)
             yield pa.RecordBatch.from_arrays([*map(pa.array, features), batch.column(1)], names=["mean", "peak", "toxic"])
 
-    sample = labelled.orderBy(F.xxhash64("text")).limit(CALIBRATION_ROWS)
-    seen = sample.mapInArrow(compare, "mean double, peak double, toxic int").toPandas()
+    chosen = F.broadcast(known.orderBy(F.xxhash64("of"), "of").limit(CALIBRATION_ROWS))
+    compared = rows.join(chosen, F.col("id") == F.col("of")).select("text", "toxic").mapInArrow(compare, "mean double, peak double, toxic int")
+    # An id may be repeated many times, so the rows are bounded as well.
+    seen = compared.orderBy(F.xxhash64("mean", "peak", "toxic")).limit(CALIBRATION_ROWS).toPandas()
     weights = _logistic(seen[["mean", "peak"]].to_numpy(), seen["toxic"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
