@@ -159,7 +159,8 @@ def score_toxicity(
     # Drops most texts without a label before the shuffle. The broadcast has one row per slot at most.
     slots = known.select(slot("of").alias("slot")).distinct()
     likely = rows.join(F.broadcast(slots), slot("id") == F.col("slot"), "left_semi")
-    labelled = likely.join(known, F.col("id") == F.col("of")).select("text", "toxic")
+    # Labels grow with the documents, so neither side is broadcast, at any size.
+    labelled = likely.join(known.hint("merge"), F.col("id") == F.col("of")).select("text", "toxic")
     context, model = df.sparkSession.sparkContext, train(labelled)
     learnt, ratios = context.broadcast(model), context.broadcast(model.ratios(np.arange(1 << WORD_BITS)).astype(np.float32))
 
