@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import is_blank, is_positive_finite, normalize_code, trim_spaces
 from strata.operators.ranking import latest_key, latest_order, latest_per_key
 from strata.schemas import BATCH_COLUMN, CORRUPT_COLUMN, SILVER_COLUMNS
+from strata.sources.sinks import staged
 
 ORDER_KEY = "order_id"
 REQUIRED = ("order_id", "customer_id")
@@ -120,11 +121,12 @@ def label_rejects(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFr
     it on the order key (a join adaptive execution can split when one order
     is huge), and rows are expanded again from the counts. Copies are only
     collapsed within one input split (the split id is part of the variant),
-    so even a pile of identical rows is expanded again by many tasks.
+    so even a pile of identical rows is expanded again by many tasks. The
+    variants are stored, as a second scan might be split in another way.
     """
     cols = bronze.columns
     salted = bronze.withColumn("__split", F.spark_partition_id())
-    variants = salted.groupBy(*cols, "__split").agg(F.count(F.lit(1)).alias("__copies"))
+    variants = staged(salted.groupBy(*cols, "__split").agg(F.count(F.lit(1)).alias("__copies")), "row_variants")
     corrupt = F.col(CORRUPT_COLUMN).isNotNull()
     incomplete = is_blank(ORDER_KEY) | is_blank("customer_id")
     variants = variants.withColumns(

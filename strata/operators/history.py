@@ -6,11 +6,9 @@ valid_to)``, with ``is_current`` on the open version (``valid_to`` is
 columns decide whether a restated key changed; untracked columns ride
 along. Comparisons are NULL-safe and exact.
 
-The merge never shuffles the dimension when the day's feed is small: the
-feed (after cleaning) is broadcast behind a row-count check, and both the
-comparison with current versions and the closing of old versions are
-broadcast joins in which the dimension is only scanned. Above the limit
-the same plan runs as shuffle joins.
+Comparing with current versions and closing old ones are plain joins between
+the dimension and the day's cleaned feed. Where Spark measures the feed as
+small it broadcasts it, and the dimension is only scanned.
 """
 
 from __future__ import annotations
@@ -273,6 +271,70 @@ def integrity(dim: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
+def version_history(dim: DataFrame, key: str = KEY, attributes: Sequence[str] = PAYLOAD) -> DataFrame:
+    """Each key's versions in order, numbered from 1, with the attributes that changed since the one before.
+
+    ``changed_columns`` is NULL for a key's first version. The result is
+    sorted by key and version.
+    """
+    w = Window.partitionBy(key).orderBy(
+        *(F.col(c).asc_nulls_first() for c in ("valid_from", "valid_to", "is_current", *attributes))
+    )
+    changes = F.array(*(F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in attributes))
+    numbered = dim.withColumns({"version_no": F.row_number().over(w).cast("long"), "__changes": changes})
+    return numbered.select(
+        key,
+        "version_no",
+        "valid_from",
+        "valid_to",
+        "is_current",
+        *attributes,
+        F.when(F.col("version_no") > 1, F.array_compact("__changes")).alias("changed_columns"),
+    ).orderBy(key, "version_no")
+
+
+def repair(dim: DataFrame, key: str = KEY, attributes: Sequence[str] = PAYLOAD) -> DataFrame:
+    """The dimension with each day of a key given to one version, so that none overlap.
+
+    A day that several versions cover goes to the one that starts last, then
+    ends last, then has the smallest attributes (in order of their names,
+    NULL last). Empty intervals are dropped and days without a version stay
+    without one. A sound history comes back unchanged.
+
+    Each version meets the stretches between its own key's interval borders,
+    so the work follows the length of single histories.
+    """
+    versions = (
+        dim.where(F.col("valid_from") < F.col("valid_to"))
+        .groupBy(key, *attributes, "valid_from", "valid_to")
+        .agg(F.max("_scd_updated_at").alias("_scd_updated_at"))
+    )
+    in_order = Window.partitionBy(key).orderBy("__begin")
+    borders = versions.select(key, F.explode(F.array("valid_from", "valid_to")).alias("__begin")).distinct()
+    stretches = borders.withColumn("__end", F.lead("__begin").over(in_order)).where(F.col("__end").isNotNull())
+    v, s = versions.alias("v"), stretches.alias("s")
+    covering = (
+        (F.col(f"s.{key}") == F.col(f"v.{key}"))
+        & (F.col("v.valid_from") <= F.col("s.__begin"))
+        & (F.col("s.__begin") < F.col("v.valid_to"))
+    )
+    owners = latest_per_key(
+        s.join(v, covering).select("v.*", "s.__begin", "s.__end"),
+        [key, "__begin"],
+        [F.col("valid_from").desc(), F.col("valid_to").desc(), *(F.col(c).asc_nulls_last() for c in sorted(attributes))],
+    )
+    version = F.struct("valid_from", "valid_to", *attributes)
+    goes_on = version.eqNullSafe(F.lag(version).over(in_order)) & (F.col("__begin") == F.lag("__end").over(in_order))
+    starts = owners.withColumn("__starts", F.when(goes_on, 0).otherwise(1))
+    runs = starts.withColumn("__run", F.sum("__starts").over(in_order))
+    return (
+        runs.groupBy(key, *attributes, "_scd_updated_at", "__run")
+        .agg(F.min("__begin").alias("valid_from"), F.max("__end").alias("valid_to"))
+        .withColumn("is_current", F.col("valid_to") == F.lit(_dt.date.fromisoformat(OPEN_END)))
+        .select(*dim.columns)
+    )
+
+
 def duplicate_keys(feed: DataFrame, keys: Sequence[str] = (KEY,), date_col: str = "feed_date",
                    payload: Sequence[str] = PAYLOAD, latest_col: str = "extracted_at") -> DataFrame:
     """Keys sent more than once on one date: copies, distinct versions, latest extraction."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import cents, half_up_mean_cents, money_from_cents, utc_date
+from strata.functions.columns import cents, half_up_mean_cents, is_positive_finite, money_from_cents, utc_date
 from strata.operators.cleaning import ORDER_KEY, latest_order_rows
 
 COMPLETED = "COMPLETED"
@@ -57,6 +57,29 @@ def daily_revenue(silver: DataFrame, grain: str = "day", latest: bool = True) ->
     return revenue_by(completed_valid(orders), [when.alias("order_date"), F.col("region")])
 
 
+def retention_cohorts(orders: DataFrame) -> DataFrame:
+    """Per month of a customer's first completed order and each month since: customers who bought, and revenue.
+
+    ``orders`` holds one row per order. Orders without a time or without a
+    positive finite amount do not count. Orders are summed per customer and
+    month first, so that a customer's history has one row per month.
+    """
+    counted = orders.where(
+        (F.col("order_status") == F.lit(COMPLETED)) & is_positive_finite("order_amount") & F.col("order_date").isNotNull()
+    )
+    month = F.trunc(utc_date("order_date"), "month")
+    monthly = counted.groupBy("customer_id", month.alias("month")).agg(F.sum(cents("order_amount")).alias("cents"))
+    placed = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    cohorts = placed.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("cents").alias("cents")
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "active_customers", money_from_cents("cents").alias("revenue")
+    )
+
+
 def _customer_partials(orders: DataFrame, valid_only: bool) -> DataFrame:
     """Per (customer, region): the pieces the customer summary is made of.
 

@@ -42,6 +42,39 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
+#: Columns for least and greatest values, by the type they are shown in.
+BOUNDS = {"text": "string", "number": "double", "time": "timestamp"}
+
+
+def batch_statistics(df: DataFrame, batch_column: str) -> DataFrame:
+    """Per batch and column: rows, NULLs, and the least and greatest value.
+
+    The values stand in the pair that fits the column's type (``min_text``,
+    ``max_text``, ``min_number`` ...); the other pairs are NULL. Text compares
+    by code point and NaN is above every number. Everything merges map-side,
+    so a large batch costs one scan and a row per task.
+    """
+    shown = {"string": "text", "timestamp": "time", "date": "time"}
+    columns = [(c, shown.get(dtype, "number")) for c, dtype in df.dtypes if c != batch_column]
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, (c, _) in enumerate(columns):
+        aggs += [F.count(c).alias(f"__count_{i}"), F.min(c).alias(f"__min_{i}"), F.max(c).alias(f"__max_{i}")]
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col("__rows").alias("row_count"),
+            (F.col("__rows") - F.col(f"__count_{i}")).alias("null_count"),
+            *(
+                (F.col(f"__{bound}_{i}") if name == kind else F.lit(None)).cast(dtype).alias(f"{bound}_{name}")
+                for name, dtype in BOUNDS.items()
+                for bound in ("min", "max")
+            ),
+        )
+        for i, (c, kind) in enumerate(columns)
+    ]
+    return df.groupBy(batch_column).agg(*aggs).select(batch_column, F.inline(F.array(*rows)))
+
+
 # HyperLogLog sketch size: 2**14 buckets, about 0.8% relative error.
 SKETCH_LG_K = 14
 

@@ -169,6 +169,18 @@ def latest_drift(df: DataFrame, table: str, column: str, threshold_pct: float, s
     )
 
 
+def count_change(table: str, before: int, threshold_pct: float = 20.0) -> Check:
+    """Passes when the rows differ from ``before`` by at most ``threshold_pct`` percent.
+
+    With no rows before there is nothing to compare with, and it passes.
+    """
+    name = f"{table}.row_count_drift"
+    if before == 0:
+        return Check(name, INFO, F.lit(None).cast("double"), lambda m: F.lit(True))
+    change = F.abs(F.count(F.lit(1)) - before) / before * 100
+    return Check(name, WARNING, change, lambda m: m <= threshold_pct)
+
+
 def gate(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Publishing verdict: fails only where some CRITICAL check failed."""
     failed = F.col("status") == F.lit(FAILED)

@@ -11,6 +11,7 @@ from strata.operators import history, marts
 from strata.plans import jobs
 from strata.plans.common import AS_OF_DATE, LATEST_SILVER_SQL, MERGE_DATE, RUN_CLOCK, run_clock
 from strata.schemas import DIMENSION_COLUMNS
+from strata.sources import sinks
 from strata.sources.tables import read_table, table_path
 
 
@@ -70,6 +71,18 @@ def feed_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.duplicate_keys(read_table(spark, base_dir, "customer_feed"))
 
 
+def customer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit trail of the dimension: every version in order, with what changed since the one before."""
+    return history.version_history(read_table(spark, base_dir, "customer_dim"))
+
+
+def customer_dim_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dimension without overlapping versions, written as a new version of the table."""
+    repaired = history.repair(read_table(spark, base_dir, "customer_dim"))
+    path = sinks.write_version(spark, repaired, workspace.new_folder(spark, "customer_dim_repaired"))
+    return spark.read.parquet(path).select(*DIMENSION_COLUMNS)
+
+
 def customer_scd2_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply every feed date in order, one stored version per date; returns the last version."""
     out = workspace.new_folder(spark, "customer_dim_replay")
@@ -233,6 +246,45 @@ FROM s LEFT JOIN pairs p USING (customer_id)
 WHERE s.current_versions > 1 OR coalesce(p.n, 0) > 0 OR s.bad_intervals > 0 OR s.open_mismatch > 0
 """
 
+CUSTOMER_VERSION_HISTORY_SQL = """
+SELECT customer_id, row_number() OVER w AS version_no, valid_from, valid_to, is_current,
+       customer_name, email, city, segment,
+       CASE WHEN row_number() OVER w > 1 THEN list_filter([
+         CASE WHEN customer_name IS DISTINCT FROM lag(customer_name) OVER w THEN 'customer_name' END,
+         CASE WHEN email IS DISTINCT FROM lag(email) OVER w THEN 'email' END,
+         CASE WHEN city IS DISTINCT FROM lag(city) OVER w THEN 'city' END,
+         CASE WHEN segment IS DISTINCT FROM lag(segment) OVER w THEN 'segment' END], lambda c: c IS NOT NULL)
+       END AS changed_columns
+FROM customer_dim
+WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from ASC NULLS FIRST, valid_to ASC NULLS FIRST,
+  is_current ASC NULLS FIRST, customer_name ASC NULLS FIRST, email ASC NULLS FIRST, city ASC NULLS FIRST,
+  segment ASC NULLS FIRST)
+"""
+
+# Without _scd_updated_at, which the repair takes from the rows it keeps.
+CUSTOMER_DIM_REPAIR_SQL = """
+WITH v AS (
+  SELECT DISTINCT customer_id, customer_name, email, city, segment, valid_from, valid_to
+  FROM customer_dim WHERE valid_from < valid_to
+),
+days AS (SELECT customer_id, valid_from AS a FROM v UNION SELECT customer_id, valid_to FROM v),
+stretches AS (SELECT customer_id, a, lead(a) OVER (PARTITION BY customer_id ORDER BY a) AS b FROM days),
+owned AS (
+  SELECT v.*, s.a, s.b, row_number() OVER (PARTITION BY s.customer_id, s.a ORDER BY v.valid_from DESC, v.valid_to DESC,
+    v.city ASC NULLS LAST, v.customer_name ASC NULLS LAST, v.email ASC NULLS LAST, v.segment ASC NULLS LAST) AS choice
+  FROM stretches s JOIN v ON s.customer_id = v.customer_id AND v.valid_from <= s.a AND s.a < v.valid_to
+  WHERE s.b IS NOT NULL
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY a) - row_number() OVER (
+    PARTITION BY customer_id, customer_name, email, city, segment, valid_from, valid_to ORDER BY a) AS run
+  FROM owned WHERE choice = 1
+)
+SELECT customer_id, customer_name, email, city, segment, min(a) AS valid_from, max(b) AS valid_to,
+       max(b) = DATE '9999-12-31' AS is_current
+FROM runs GROUP BY customer_id, customer_name, email, city, segment, runs.valid_from, runs.valid_to, run
+"""
+
 FEED_DUPLICATE_KEYS_SQL = """
 SELECT feed_date, customer_id, count(*) AS copies,
        count(DISTINCT (customer_name, email, city, segment)) AS versions,

@@ -72,6 +72,11 @@ def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.profile_columns(read_table(spark, base_dir, "bronze_orders"))
 
 
+def batch_column_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, NULLs, least and greatest value of every column in every Bronze batch."""
+    return profiling.batch_statistics(read_table(spark, base_dir, "bronze_orders"), "_ingestion_date")
+
+
 def approx_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact rows and NULLs, estimated distinct values of every Bronze column."""
     return profiling.approx_profile(read_table(spark, base_dir, "bronze_orders"))
@@ -195,6 +200,40 @@ PROFILE_COLUMNS_SQL = _profile_sql(
     )
 )
 
+
+
+def _statistics_sql(columns: dict[str, str]) -> str:
+    def bounds(column: str, kind: str) -> str:
+        types = {"text": "VARCHAR", "number": "DOUBLE", "time": "TIMESTAMPTZ"}
+        return ", ".join(
+            (f"{bound}({column})" if name == kind else f"CAST(NULL AS {dtype})") + f" AS {bound}_{name}"
+            for name, dtype in types.items()
+            for bound in ("min", "max")
+        )
+
+    return "\nUNION ALL\n".join(
+        f"SELECT _ingestion_date, '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+        f"{bounds(c, kind)} FROM bronze_orders GROUP BY _ingestion_date"
+        for c, kind in columns.items()
+    )
+
+
+BATCH_COLUMN_STATISTICS_SQL = _statistics_sql(
+    {
+        "order_id": "text",
+        "customer_id": "text",
+        "product_id": "text",
+        "order_amount": "number",
+        "order_status": "text",
+        "order_date": "time",
+        "region": "text",
+        "_corrupt_record": "text",
+        "_source_system": "text",
+        "_ingestion_timestamp": "time",
+        "_source_file": "text",
+    }
+)
+
 APPROX_TOP_PRODUCTS_SQL = """
 SELECT product_id, count(*) AS approx_orders FROM silver_orders
 WHERE order_status = 'COMPLETED' AND product_id IS NOT NULL

@@ -20,6 +20,17 @@ def _balanced(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back.
+
+    What is read from it is the same however often it is read.
+    """
+    spark = df.sparkSession
+    path = workspace.new_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def append_partitioned(df: DataFrame, path: str, column: str = BATCH_COLUMN) -> None:
     """Append rows to a table partitioned by ``column``. A rerun appends again."""
     _balanced(df, column).write.mode("append").partitionBy(column).parquet(path)
