@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import zlib
 
 import zstandard
 
@@ -80,3 +81,26 @@ def test_toxicity_is_learnt_from_labelled_texts(spark):
     assert got[1000] == got[1001] < 0.3 < got[None]
     assert {r.score for r in toxicity.score_toxicity(df, known.limit(0)).collect()} == {0.5}
     assert toxicity.score_toxicity(df.limit(0), known).count() == 0
+
+
+def test_each_word_has_its_own_toxicity_counts(spark):
+    """Made-up words, two of which have checksums that agree in their lowest 20 bits."""
+    toxic, ordinary = _words_with_equal_checksum_bits()
+    rng = random.Random(5)
+    plain = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(80)]
+    rows = [(i, " ".join([*rng.choices(plain, k=20), toxic if i % 4 == 0 else ordinary])) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    new = [(1000, " ".join([*plain[:20], toxic])), (1001, " ".join([*plain[:20], ordinary])), (1002, "never seen"), (None, None)]
+    df = spark.createDataFrame([*rows, *new], "doc_id long, text string")
+    held, joined = ({r.doc_id: r.score for r in toxicity.score_toxicity(df, labels, common_words=n).collect()} for n in (1 << 20, 10))
+    assert held[1001] < 0.3 < held[1000]
+    assert held.keys() == joined.keys() and all(abs(held[i] - joined[i]) < 1e-4 for i in held)
+
+
+def _words_with_equal_checksum_bits():
+    seen = {}
+    for i in range(100_000):
+        slot = zlib.crc32(f"w{i}".encode()) & 0xFFFFF
+        if slot in seen:
+            return seen[slot], f"w{i}"
+        seen[slot] = f"w{i}"
