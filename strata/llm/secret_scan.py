@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -62,7 +63,19 @@ ALLOWED = (
     re.compile(r"(?i).*(example|sample|dummy|placeholder|redacted).*"),
     re.compile(r"(?i)(sha(1|256|384|512)|md5)-.*"),  # digests of published files
 )
-ADDRESS = re.compile(r"[a-z][a-z0-9+.-]*://\S*", re.ASCII | re.IGNORECASE)
+#: A web address or connection string from its colon on: the password, the host and path, and the query.
+ADDRESS = re.compile(
+    r"""://(?:[^\s"'`<>()\[\]{},\\/?#@:]*:(?!\d+[/?#])(?P<key>[^\s"'`<>()\[\]{},\\@]*)@)?"""
+    r"""(?P<path>[^\s"'`<>()\[\]{},\\?#]*)(?P<query>[^\s"'`<>()\[\]{},\\]*)"""
+)
+#: Candidates by part of an address: slashes separate those of a path, and equals signs stand only at their end.
+PARTS = {
+    "key": CANDIDATE,
+    "path": re.compile(r"[A-Za-z0-9+_-]{%d,}=*" % WINDOW),
+    "query": re.compile(r"[A-Za-z0-9+/_-]{%d,}=*" % WINDOW),
+}
+#: Titles and paths in addresses: words and numbers with separators between them.
+TITLE = re.compile(r"[-_/+]*(?:[A-Z]?[a-z]+|[0-9]+)(?:[-_/+]+(?:[A-Z]?[a-z]+|[0-9]+))+[-_/+]*")
 #: Contribution of a character to the entropy of a window, by its count there.
 _TERM = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
@@ -89,11 +102,24 @@ def _looks_random(text: str) -> bool:
     return highest_entropy(text) >= kind.bits
 
 
+def _candidates(text: str) -> Iterator[re.Match]:
+    """Strings that are long enough to be judged by their entropy; in addresses, each part is one of its own."""
+    at = 0
+    for address in ADDRESS.finditer(text):
+        yield from CANDIDATE.finditer(text, at, address.start())
+        for part, pattern in PARTS.items():
+            if address[part]:
+                yield from (m for m in pattern.finditer(text, *address.span(part)) if part == "key" or not TITLE.fullmatch(m[0]))
+        at = address.end()
+    yield from CANDIDATE.finditer(text, at)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, in code points, by start and then kind.
 
     Matches of one kind do not overlap. Random-looking strings count only
-    where no other kind has matched and not within web addresses.
+    where no other kind has matched. In web addresses, titles made of words and
+    numbers do not count.
     """
     spans = [
         (kind, m.start(), m.end())
@@ -101,9 +127,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         for m in pattern.finditer(text)
         if m.end() - m.start(pattern.groups) >= least
     ]
-    candidates = [m for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
+    candidates = [m for m in _candidates(text) if DIGIT.search(m[0])]
     if candidates:
-        taken = [(start, end) for _, start, end in spans] + [m.span() for m in ADDRESS.finditer(text)]
+        taken = [(start, end) for _, start, end in spans]
         spans += [
             ("entropy", *m.span())
             for m in candidates
