@@ -175,8 +175,19 @@ def drop_near_duplicates(
     text. Rows with a null id stay, as no id could name them for removal.
     """
     groups = near_duplicate_groups(df, id_column, text_column, shingle_words, most_bits)
-    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("dropped")).distinct()
-    return df.join(dropped, df[id_column] == dropped["dropped"], "left_anti").dropDuplicates([id_column, text_column])
+    # An id may stand on several texts, of which only some are copies.
+    copies = groups.where(F.col(id_column) != F.col("component_id")).select(
+        F.col(id_column).alias("copy"), F.conv("fingerprint", 16, -10).cast("long").alias("of")
+    )
+
+    @F.arrow_udf(LongType())
+    def sketch(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+
+    content = F.coalesce(df[text_column].cast("binary"), F.lit(b""))
+    rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), df[id_column].alias("id"), sketch(content).alias("sketch"))
+    kept = rows.join(copies.distinct(), (F.col("id") == F.col("copy")) & (F.col("sketch") == F.col("of")), "left_anti")
+    return kept.select("row.*").dropDuplicates([id_column, text_column])
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
