@@ -73,10 +73,13 @@ def write_archives(df: DataFrame, path: str, id_column: str = "page_id", url_col
         df[url_column].cast("string").alias("url"),
         F.coalesce(df[html_column].cast("binary"), F.lit(b"")).alias("html"),
     )
-    digests = rows.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("id", F.unhex(F.sha2("html", 256)).alias("digest"))
+    # Without a digest, small payloads have nothing to refer to.
+    rows = rows.withColumn("digest", F.when(F.octet_length("html") >= LEAST_REVISIT_BYTES, F.unhex(F.sha2("html", 256))))
+    digests = rows.where("digest IS NOT NULL").select("id", "digest")
     firsts = digests.groupBy(F.col("digest").alias("of")).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(firsts, F.col("digest") == F.col("of")).where("id != first").select(F.col("id").alias("again"), "first").distinct()
-    records = rows.join(revisits, F.col("id") == F.col("again"), "left").select("id", "url", "html", "first")
+    revisits = digests.join(firsts, F.col("digest") == F.col("of")).where("id != first").select(F.col("id").alias("again"), "of", "first").distinct()
+    # An id may stand on several payloads, of which only some are stored elsewhere.
+    records = rows.join(revisits, (F.col("id") == F.col("again")) & (F.col("digest") == F.col("of")), "left").select("id", "url", "html", "first")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(*(value.as_py() for value in row)) for batch in batches for row in zip(*batch.columns))

@@ -60,6 +60,15 @@ def test_archives_give_every_page_back(spark):
     assert warc.read_archives(spark, empty).count() == 0
 
 
+def test_an_id_on_two_payloads_keeps_the_one_of_its_own(spark):
+    shared, own = "shared " * 30, "own " * 50
+    df = spark.createDataFrame([(1, "u", shared), (5, "u", shared), (5, "u", own)], "page_id long, url string, html string")
+    path = workspace.new_folder(spark, "test-archives")
+    warc.write_archives(df, path)
+    got = {(r.page_id, r.refers_to, r.payload and r.payload.decode()) for r in warc.read_archives(spark, path).collect()}
+    assert got == {(1, None, shared), (5, 1, None), (5, None, own)}
+
+
 def test_toxicity_is_learnt_from_labelled_texts(spark):
     rng = random.Random(4)
     ordinary = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(80)]
