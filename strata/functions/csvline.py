@@ -33,6 +33,11 @@ def strip_bom(line: str | Column) -> Column:
     return F.regexp_replace(_col(line), f"^{BOM}", "")
 
 
+def without_return(line: str | Column) -> Column:
+    """``line`` without the carriage return that ends it in files with Windows line ends."""
+    return F.regexp_replace(_col(line), r"\r\z", "")
+
+
 def field_count(line: str | Column) -> Column:
     """Number of comma-separated fields, commas inside quotes not counted.
 

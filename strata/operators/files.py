@@ -1,7 +1,8 @@
 """Checks and parsing of landed order files.
 
-Two inputs are supported: a lines table (``source_file, landed_at,
-line_no, line``), and a landed-files frame from
+Three inputs are supported: a lines table (``source_file, landed_at,
+line_no, line``), records with their file's header from
+:mod:`strata.sources.splits`, and a landed-files frame from
 :mod:`strata.sources.landing` where each row is a whole file. Every step
 is a Spark expression over those frames; nothing is parsed in Python.
 """
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import is_positive_finite
-from strata.functions.csvline import conform, field_count, split_fields, strip_bom
+from strata.functions.columns import is_positive_finite, utc_date
+from strata.functions.csvline import conform, field_count, split_fields, strip_bom, without_return
 from strata.schemas import CORRUPT_COLUMN, EXPECTED_HEADER, OPTIONAL_FIELDS, ORDER_FIELDS
 
 OK, REORDERED, WIDENED, OTHER = "OK", "REORDERED", "WIDENED", "OTHER"
@@ -119,8 +120,8 @@ def _split_file(files: DataFrame) -> DataFrame:
     return files.select(
         "source_file",
         "modified_at",
-        strip_bom(F.element_at(arr, 1)).alias("header"),
-        F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0))).alias("__data"),
+        strip_bom(without_return(F.element_at(arr, 1))).alias("header"),
+        F.transform(F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0))), without_return).alias("__data"),
     )
 
 
@@ -144,37 +145,41 @@ def _ingest_parse(rows: DataFrame) -> DataFrame:
     )
 
 
-def bronze_rows(files: DataFrame, clock: Column) -> DataFrame:
-    """Bronze rows of files whose header is exactly the expected one.
+def bronze_rows(records: DataFrame, clock: Column) -> DataFrame:
+    """Bronze rows of the records of files whose header is exactly the expected one.
 
-    Fields bind by position. A line with other than seven fields, or with a
+    Fields bind by position. A record with other than seven fields, or with a
     non-empty field that is not of its type, keeps its text in
-    ``_corrupt_record``. Lineage: the source system is the file name before
-    its first ``-``, the ingestion date is the date folder in the path.
+    ``_corrupt_record``; one of white space alone gives no row. Lineage: the
+    source system is the file name before its first ``-``, the ingestion date is
+    the date folder in the path, or the date of ``clock`` for a file outside one.
     """
-    rows = file_data_lines(files).where(F.col("header") == F.lit(EXPECTED_HEADER))
+    rows = records.where((F.col("header") == F.lit(EXPECTED_HEADER)) & F.col("line").rlike(r"\S"))
     parsed = _ingest_parse(rows)
     name = F.regexp_extract("source_file", r"([^/]+)$", 1)
-    day = F.regexp_extract("source_file", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$", 1)
     return parsed.select(
         *ORDER_FIELDS,
         CORRUPT_COLUMN,
         F.substring_index(name, "-", 1).alias("_source_system"),
         clock.alias("_ingestion_timestamp"),
-        F.to_date(F.try_to_timestamp(F.nullif(day, F.lit("")), F.lit("yyyy-MM-dd"))).alias("_ingestion_date"),
+        F.coalesce(date_folder("source_file"), utc_date(clock)).alias("_ingestion_date"),
         F.col("source_file").alias("_source_file"),
     )
 
 
+def date_folder(path: str | Column) -> Column:
+    """The date that names the folder of a file; NULL if there is none."""
+    day = F.regexp_extract(path, r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$", 1)
+    return F.to_date(F.try_to_timestamp(F.nullif(day, F.lit("")), F.lit("yyyy-MM-dd")))
+
+
 def landing_report(files: DataFrame) -> DataFrame:
-    """Per file: header status, whether it is ingested, and data lines read."""
-    split = _split_file(files)
-    data = F.size(F.filter("__data", lambda x: x != F.lit("")))
-    return split.select(
+    """Per file (``source_file, header, data_lines``): header status, whether it is ingested, and data lines read."""
+    return files.select(
         "source_file",
         header_status(F.col("header")).alias("header_status"),
         (F.col("header") == F.lit(EXPECTED_HEADER)).alias("accepted"),
-        data.cast("long").alias("data_lines"),
+        F.col("data_lines").cast("long").alias("data_lines"),
     )
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import workspace
 from strata.operators import files as FO
 from strata.sources import sinks
-from strata.sources.landing import read_landed_files
+from strata.sources.splits import read_landed_records
 from strata.sources.tables import read_table
 
 
@@ -34,22 +33,20 @@ def conform_order_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return FO.conform_lines(read_table(spark, base_dir, "raw_order_lines"))
 
 
-def ingest_landing_job(spark: SparkSession, landing: str, bronze_path: str, clock: Column, report_path: str) -> dict:
+def ingest_landing_job(
+    spark: SparkSession, landing: str, bronze_path: str, clock: Column, report_path: str, quoted_breaks: bool = False
+) -> dict:
     """Ingest every file under ``landing`` into Bronze, appended by ingestion date.
 
-    Files whose header is not exactly the expected one give no rows and are
-    listed in the report, which also counts the data lines read per file.
-    The files are read once; the parsed frame is kept for the report.
+    Large files are read by many tasks. With ``quoted_breaks`` quoted fields may
+    hold line ends; see :func:`strata.sources.splits.read_landed_records`. Files
+    whose header is not exactly the expected one give no rows; the report lists
+    them and counts the data lines of every file.
     """
-    files = read_landed_files(spark, landing).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.append_partitioned(FO.bronze_rows(files, clock), bronze_path)
-        FO.landing_report(files).write.mode("errorifexists").parquet(report_path)
-    finally:
-        files.unpersist()
-    report = spark.read.parquet(report_path)
-    rejected = [r.source_file for r in report.where(~F.col("accepted")).select("source_file").collect()]
-    return {"bronze": bronze_path, "report": report_path, "rejected_files": rejected}
+    landed = read_landed_records(spark, landing, quoted_breaks)
+    sinks.append_partitioned(FO.bronze_rows(landed.records, clock), bronze_path)
+    FO.landing_report(landed.files).write.mode("errorifexists").parquet(report_path)
+    return {"bronze": bronze_path, "report": report_path}
 
 
 _FIELDS = """

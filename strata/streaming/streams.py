@@ -48,7 +48,7 @@ def ingest_stream(
     neither loses nor repeats a file. A resent copy under another name is a
     new file. ``clock`` stamps every row whatever batch carries it.
     """
-    rows = FO.bronze_rows(stream_landed_files(spark, landing, max_files), clock)
+    rows = FO.bronze_rows(FO.file_data_lines(stream_landed_files(spark, landing, max_files)), clock)
     writer = rows.writeStream.format("parquet").partitionBy(BATCH_COLUMN).option("path", bronze_path)
     return _start(writer, checkpoint, available_now, None)
 

@@ -10,6 +10,7 @@ from strata.operators import files as FO
 from strata.plans.landing import ingest_landing_job
 from strata.sources import sinks
 from strata.sources.landing import read_landed_files, typed_csv
+from strata.sources.splits import read_landed_records
 from strata.sources.tables import read_partition
 
 HEADER = "order_id,customer_id,product_id,order_amount,order_status,order_date,region"
@@ -39,7 +40,7 @@ def test_landed_files_parse_exactly(spark):
     _write(root, "/landing/orders/2025-07-01/pos-p00-0002.csv", HEADER + ",coupon_code\nO6,C6,P6,1.00,COMPLETED,2025-06-30 10:00:00,WEST,X")
     _write(root, "/landing/orders/2025-07-02/pos-p00-0003.csv", HEADER)
     files = read_landed_files(spark, root)
-    rows = {r.order_id: r for r in FO.bronze_rows(files, timestamp_utc("2025-07-07 00:00:00")).collect()}
+    rows = {r.order_id: r for r in FO.bronze_rows(FO.file_data_lines(files), timestamp_utc("2025-07-07 00:00:00")).collect()}
     assert sorted(rows) == ["O1", "O2", "O3", "O4", "O5"]
     assert rows["O1"].product_id == 'P1, gift "wrap"' and rows["O1"]._corrupt_record is None
     assert rows["O1"].order_date == dt.datetime(2025, 6, 30, 10, 0)
@@ -49,7 +50,7 @@ def test_landed_files_parse_exactly(spark):
     assert rows["O5"]._corrupt_record is None and rows["O5"].customer_id is None
     assert rows["O5"].order_amount != rows["O5"].order_amount  # NaN
     assert rows["O1"]._source_system == "api" and rows["O1"]._ingestion_date == dt.date(2025, 7, 1)
-    report = {r.source_file.split("/")[-1]: r for r in FO.landing_report(files).collect()}
+    report = {r.source_file.split("/")[-1]: r for r in FO.landing_report(read_landed_records(spark, root).files).collect()}
     assert report["pos-p00-0002.csv"].header_status == "WIDENED" and not report["pos-p00-0002.csv"].accepted
     assert report["pos-p00-0003.csv"].data_lines == 0
     evolved = {r.order_id: r for r in FO.evolving_rows(files, root).collect()}
@@ -67,7 +68,8 @@ def test_ingest_job_appends_and_lists_rejected(spark):
     bronze = workspace.new_folder(spark, "bronze-test")
     clock = timestamp_utc("2025-07-07 00:00:00")
     out = ingest_landing_job(spark, root, bronze, clock, workspace.new_folder(spark, "report"))
-    assert [p.split("/")[-1] for p in out["rejected_files"]] == ["api-2.csv"]
+    rejected = spark.read.parquet(out["report"]).where("NOT accepted").collect()
+    assert [r.source_file.split("/")[-1] for r in rejected] == ["api-2.csv"]
     ingest_landing_job(spark, root, bronze, clock, workspace.new_folder(spark, "report"))
     assert spark.read.parquet(bronze).count() == 2  # a rerun appends again
 
