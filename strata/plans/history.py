@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import workspace
 from strata.functions.columns import cents, money_from_cents, utc_date
 from strata.operators import history, marts
+from strata.operators.corrections import apply_backdated, latest_restatement
 from strata.plans import jobs
 from strata.plans.common import AS_OF_DATE, LATEST_SILVER_SQL, MERGE_DATE, RUN_CLOCK, run_clock
 from strata.schemas import DIMENSION_COLUMNS
@@ -15,6 +18,10 @@ from strata.sources import sinks
 from strata.sources.tables import read_table, table_path
 
 
+# Day from which corrections of customer history take effect.
+CORRECTION_DATE = _dt.date(2024, 10, 1)
+
+
 def _feed_for(spark: SparkSession, base_dir: str, day: str) -> DataFrame:
     return history.clean_feed(history.feed_rows(read_table(spark, base_dir, "customer_feed"), day))
 
@@ -83,6 +90,15 @@ def customer_dim_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*DIMENSION_COLUMNS)
 
 
+def customer_scd2_backdated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last state of every restated customer, fitted into the dimension's
+    history from 2024-10-01 on and written as a new version of the table."""
+    corrections = latest_restatement(read_table(spark, base_dir, "customer_feed"))
+    dim = read_table(spark, base_dir, "customer_dim").select(*DIMENSION_COLUMNS)
+    corrected = apply_backdated(dim, corrections, CORRECTION_DATE, run_clock())
+    return spark.read.parquet(sinks.write_version(spark, corrected, workspace.new_folder(spark, "customer_dim")))
+
+
 def customer_scd2_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply every feed date in order, one stored version per date; returns the last version."""
     out = workspace.new_folder(spark, "customer_dim_replay")
@@ -329,3 +345,34 @@ WHERE NOT EXISTS (
     AND CAST(timezone('UTC', s.order_date) AS DATE) < d.valid_to
 )
 """
+
+CUSTOMER_SCD2_BACKDATED_SQL = f"""
+WITH c AS (
+  SELECT customer_id, customer_name, email, city, segment FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY feed_date DESC, extracted_at DESC,
+      customer_name ASC NULLS LAST, email ASC NULLS LAST, city ASC NULLS LAST, segment ASC NULLS LAST) AS rn
+    FROM customer_feed WHERE customer_id IS NOT NULL
+  ) WHERE rn = 1
+),
+v AS (
+  SELECT d.*, DATE '{CORRECTION_DATE}' AS b, valid_from <= DATE '{CORRECTION_DATE}' AND valid_to > DATE '{CORRECTION_DATE}' AS valid
+  FROM customer_dim d
+),
+todo AS (
+  SELECT c.*, coalesce(least(
+      (SELECT min(valid_from) FROM v WHERE v.customer_id = c.customer_id AND valid_from > b),
+      (SELECT max(valid_to) FROM v WHERE v.customer_id = c.customer_id AND valid)), DATE '9999-12-31') AS until
+  FROM c WHERE NOT EXISTS (
+    SELECT 1 FROM v WHERE v.customer_id = c.customer_id AND valid
+      AND v.customer_name IS NOT DISTINCT FROM c.customer_name AND v.city IS NOT DISTINCT FROM c.city)
+),
+kept AS (SELECT v.*, valid AND customer_id IN (SELECT customer_id FROM todo) AS hit FROM v)
+SELECT customer_id, customer_name, email, city, segment, valid_from, CASE WHEN hit THEN b ELSE valid_to END AS valid_to,
+       CASE WHEN hit THEN false ELSE is_current END AS is_current,
+       CASE WHEN hit THEN TIMESTAMPTZ '{RUN_CLOCK}+00' ELSE _scd_updated_at END AS _scd_updated_at
+FROM kept WHERE NOT hit OR valid_from < b
+UNION ALL
+SELECT customer_id, customer_name, email, city, segment, DATE '{CORRECTION_DATE}', until, until = DATE '9999-12-31',
+       TIMESTAMPTZ '{RUN_CLOCK}+00'
+FROM todo
+"""
