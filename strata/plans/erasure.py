@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +10,7 @@ from pyspark.sql import functions as F
 from strata import workspace
 from strata.functions.columns import trim_spaces
 from strata.schemas import CORRUPT_COLUMN
-from strata.sources import sinks
-
-#: What Spark calls the folder of rows without a partition value.
-NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
+from strata.sources.replacement import NO_VALUE, replace_partitions
 
 class StoredTable(NamedTuple):
     """A table stored at ``path`` in one folder per value of ``partition``."""
@@ -37,34 +32,20 @@ def belongs_to(df: DataFrame, customer: str) -> Column:
     return found
 
 
-def _plan(spark: SparkSession, table: StoredTable, customer: str, journal: str) -> None:
-    """Store the row counts per partition and the rows that stay in those to be rewritten."""
+def _erased(spark: SparkSession, table: StoredTable, customer: str, journal: str) -> DataFrame:
+    """Rewrite the partitions of ``table`` that hold rows of ``customer``; returns the row counts of every partition."""
     rows = spark.read.parquet(table.path)
-    mine = belongs_to(rows, customer)
-    attempt = uuid.uuid4().hex
-    counts = rows.groupBy(F.col(table.partition).cast("string").alias("value")).agg(
-        F.count_if(mine).alias("removed"), F.count_if(~mine).alias("kept")
-    )
-    counts.write.parquet(f"{journal}/{attempt}/counts")
-    touched = spark.read.parquet(f"{journal}/{attempt}/counts").where("removed > 0")
-    values = [r.value for r in touched.select("value").collect()]
-    # A filter on the partition column alone: other folders are not read.
-    column = F.col(table.partition).cast("string")
-    chosen = column.isin([v for v in values if v is not None]) | (column.isNull() & F.lit(None in values))
-    rows.where(chosen & ~mine).hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(f"{journal}/{attempt}/rows")
-    workspace.mark_done(spark, f"{journal}/planned", [attempt])
+    mine, value = belongs_to(rows, customer), F.col(table.partition).cast("string")
 
+    def remaining(values: list[str | None]) -> DataFrame:
+        folders = workspace.list_names(spark, table.path)
+        if any(f"{table.partition}={NO_VALUE if v is None else v}" not in folders for v in values):
+            raise ValueError(f"folders of {table.path} are not named as {table.partition} reads back")
+        # A filter on the partition column alone: other folders are not read.
+        return rows.where(value.isin([v for v in values if v is not None]) | (value.isNull() & F.lit(None in values))).where(~mine)
 
-def _publish(spark: SparkSession, table: StoredTable, journal: str, attempt: str) -> None:
-    """Replace the touched partitions by the stored rows. Doing it again has the same result."""
-    touched = spark.read.parquet(f"{journal}/{attempt}/counts").where("removed > 0").collect()
-    schema = spark.read.parquet(table.path).schema
-    if any(r.kept for r in touched):
-        sinks.overwrite_partitions(spark.read.schema(schema).parquet(f"{journal}/{attempt}/rows"), table.path, table.partition)
-    for row in touched:
-        if not row.kept:
-            sinks.overwrite_batch(spark.createDataFrame([], schema), table.path, NO_VALUE if row.value is None else row.value, table.partition)
-    workspace.mark_done(spark, f"{journal}/published", [attempt])
+    counts = rows.groupBy(value.alias("value")).agg(F.count_if(mine).alias("removed"), F.count_if(~mine).alias("kept"))
+    return replace_partitions(spark, table.path, table.partition, journal, lambda: (counts.withColumn("touched", F.col("removed") > 0), remaining))
 
 
 def erase_job(spark: SparkSession, tables: list[StoredTable], customer: str, journal: str) -> DataFrame:
@@ -79,13 +60,7 @@ def erase_job(spark: SparkSession, tables: list[StoredTable], customer: str, jou
     """
     reports = []
     for table in tables:
-        place = f"{journal}/{table.name}"
-        if not workspace.done_labels(spark, f"{place}/planned"):
-            _plan(spark, table, customer, place)
-        attempt = workspace.done_labels(spark, f"{place}/planned")[0]
-        if attempt not in workspace.done_labels(spark, f"{place}/published"):
-            _publish(spark, table, place, attempt)
-        totals = spark.read.parquet(f"{place}/{attempt}/counts").agg(
+        totals = _erased(spark, table, customer, f"{journal}/{table.name}").agg(
             F.coalesce(F.sum("removed"), F.lit(0)).cast("long").alias("rows_removed"),
             F.coalesce(F.sum("kept"), F.lit(0)).cast("long").alias("rows_kept"),
         )

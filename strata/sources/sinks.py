@@ -1,4 +1,4 @@
-"""Parquet sinks: partitioned append, partition overwrite, snapshots, versions."""
+"""Parquet sinks: partitioned append, partition overwrite, versions."""
 
 from __future__ import annotations
 
@@ -60,11 +60,6 @@ def overwrite_batch(df: DataFrame, path: str, day: str | _dt.date, column: str =
     df.drop(column).write.mode("overwrite").parquet(partition_path(path, day, column))
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace a whole table, in files sized by adaptive execution."""
-    df.hint("rebalance").write.mode("overwrite").parquet(path)
-
-
 def version_names(spark: SparkSession, base: str) -> list[str]:
     """Committed versions under ``base``, oldest first."""
     names = [n for n in workspace.list_names(spark, base) if n.startswith("v")]

@@ -6,6 +6,7 @@ from oracle import spark_rows
 from strata import workspace
 from strata.plans import erasure
 from strata.plans.erasure import StoredTable, erase_job
+from strata.sources import replacement
 
 
 def _files(path):
@@ -62,11 +63,11 @@ def test_a_stopped_run_can_be_repeated(spark, tables, stop, monkeypatch):
 
     with monkeypatch.context() as patch:
         if stop == "before a table is replaced":
-            patch.setattr(erasure.sinks, "overwrite_partitions", fail)
+            patch.setattr(replacement.sinks, "overwrite_partitions", fail)
         elif stop == "half way":
-            patch.setattr(erasure.sinks, "overwrite_batch", fail)
+            patch.setattr(replacement.sinks, "overwrite_batch", fail)
         else:
-            patch.setattr(erasure.workspace, "mark_done", marks)
+            patch.setattr(replacement.workspace, "mark_done", marks)
         with pytest.raises(KeyboardInterrupt):
             erase_job(spark, tables, "C1", journal)
     assert _counts(erase_job(spark, tables, "C1", journal)) == {"orders": (5, 6), "lines": (1, 2)}

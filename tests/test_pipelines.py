@@ -1,8 +1,10 @@
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same, spark_rows
+from oracle import assert_same, canon, spark_rows
 from strata import workspace
 from strata.functions.columns import timestamp_utc
 from strata.operators import marts
@@ -10,6 +12,8 @@ from strata.operators.cleaning import clean_orders, latest_order_rows
 from strata.plans import jobs, pipelines
 from strata.sources.tables import read_table
 
+CLOCK = "2025-07-07 00:00:00"
+
 
 def test_gold_marts_counts_and_rerun(spark, sf01):
     assert_same(pipelines.build_gold_marts(spark, sf01), sf01, pipelines.BUILD_GOLD_MARTS_SQL)
@@ -23,26 +27,47 @@ def test_gold_marts_counts_and_rerun(spark, sf01):
     assert len(spark.read.parquet(first["daily_revenue_by_region"]).inputFiles()) <= 4
 
 
-def test_incremental_refresh_equals_rebuild_and_resumes(spark, sf01):
-    silver = read_table(spark, sf01, "silver_orders")
-    bronze = read_table(spark, sf01, "bronze_orders")
-    clock = timestamp_utc("2025-07-07 00:00:00")
+def _rebuilt(silver, bronze, upto):
+    batches = bronze.where(F.col("_ingestion_date") <= F.lit(dt.date.fromisoformat(upto)))
+    state = latest_order_rows(silver.unionByName(clean_orders(batches, timestamp_utc(CLOCK))), ["order_id"])
+    return spark_rows(marts.daily_revenue(state, latest=False).drop("_last_updated"))
+
+
+def _files(path):
+    return {os.path.join(at, n) for at, _, names in os.walk(path) for n in names if n.endswith(".parquet")}
+
+
+def test_incremental_refresh_equals_rebuild_and_leaves_other_days(spark, sf01):
+    silver, bronze = read_table(spark, sf01, "silver_orders"), read_table(spark, sf01, "bronze_orders")
+    out = workspace.new_folder(spark, "refresh-test")
+    for upto in ("2025-04-01", "2025-04-02", "2025-04-06"):
+        before = pipelines.mart_view(pipelines.refreshed_mart(spark, out)).collect() if upto > "2025-04-01" else []
+        files = _files(f"{out}/mart")
+        pipelines.refresh_mart_job(spark, silver, bronze, out, timestamp_utc(CLOCK), until=upto)
+        got = spark_rows(pipelines.mart_view(pipelines.refreshed_mart(spark, out)))
+        assert got == _rebuilt(silver, bronze, upto)
+        changed = {str(r[0] or "__HIVE_DEFAULT_PARTITION__") for r in set(canon(before)) ^ set(got)}
+        gone = files - _files(f"{out}/mart")
+        assert {f.split("order_date=")[1].split("/")[0] for f in gone} <= changed
+        assert not before or len(gone) < len(files)
+
+
+def test_a_stopped_refresh_is_completed_by_the_next_one(spark, sf01, monkeypatch):
+    silver, bronze = read_table(spark, sf01, "silver_orders"), read_table(spark, sf01, "bronze_orders")
     out = workspace.new_folder(spark, "refresh-test")
-    pipelines.refresh_mart_job(spark, silver, bronze, out, clock, until="2025-04-03")
-    path = pipelines.refresh_mart_job(spark, silver, bronze, out, clock, until="2025-04-06")
-    got = pipelines.mart_view(spark.read.parquet(path))
-    upto = bronze.where(F.col("_ingestion_date") <= F.lit(dt.date(2025, 4, 6)))
-    state = latest_order_rows(silver.unionByName(clean_orders(upto, clock)), ["order_id"])
-    want = marts.daily_revenue(state, latest=False).drop("_last_updated")
-    assert spark_rows(got) == spark_rows(want)
-    labels = pipelines._versions_done(spark, f"{out}/mart")
-    assert labels == ["2025-04-01", "2025-04-02", "2025-04-03", "2025-04-04", "2025-04-05", "2025-04-06"]
-    for day in labels:  # every stored version equals a rebuild over the batches up to it
-        upto = bronze.where(F.col("_ingestion_date") <= F.lit(dt.date.fromisoformat(day)))
-        state = latest_order_rows(silver.unionByName(clean_orders(upto, clock)), ["order_id"])
-        want = marts.daily_revenue(state, latest=False).drop("_last_updated")
-        got = pipelines.mart_view(spark.read.parquet(f"{out}/mart/after_batch={day}"))
-        assert spark_rows(got) == spark_rows(want), day
+    pipelines.refresh_mart_job(spark, silver, bronze, out, timestamp_utc(CLOCK), until="2025-04-01")
+
+    def stop(spark_, place, labels, real=workspace.mark_done):
+        if place.endswith("published"):
+            raise KeyboardInterrupt
+        real(spark_, place, labels)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(workspace, "mark_done", stop)  # all days are replaced, but nothing says so
+        with pytest.raises(KeyboardInterrupt):
+            pipelines.refresh_mart_job(spark, silver, bronze, out, timestamp_utc(CLOCK), until="2025-04-03")
+    pipelines.refresh_mart_job(spark, silver, bronze, out, timestamp_utc(CLOCK), until="2025-04-04")
+    assert spark_rows(pipelines.mart_view(pipelines.refreshed_mart(spark, out))) == _rebuilt(silver, bronze, "2025-04-04")
 
 
 def test_refresh_removes_emptied_groups(spark):
@@ -63,5 +88,6 @@ def test_refresh_removes_emptied_groups(spark):
     )
     silver = clean_orders(bronze.limit(0), timestamp_utc("2025-07-07 00:00:00"))
     out = workspace.new_folder(spark, "refresh-empty")
-    path = pipelines.refresh_mart_job(spark, silver, bronze, out, timestamp_utc("2025-07-07 00:00:00"))
-    assert spark.read.parquet(path).count() == 0
+    for upto in ("2025-05-02", "2025-05-03"):
+        pipelines.refresh_mart_job(spark, silver, bronze, out, timestamp_utc(CLOCK), until=upto)
+        assert pipelines.refreshed_mart(spark, out).count() == (upto == "2025-05-02")
