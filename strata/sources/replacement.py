@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata import workspace
 from strata.sources import sinks
@@ -24,7 +25,12 @@ def _touched(spark: SparkSession, attempt: str) -> list[str | None]:
 
 
 def replace_partitions(
-    spark: SparkSession, path: str, column: str, journal: str, plan: Callable[[], tuple[DataFrame, Callable[[list], DataFrame]]]
+    spark: SparkSession,
+    path: str,
+    column: str,
+    journal: str,
+    plan: Callable[[], tuple[DataFrame, Callable[[list], DataFrame]]],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Replace some partitions of the table at ``path``; all others keep their files.
 
@@ -33,25 +39,24 @@ def replace_partitions(
     all new rows of these partitions. Both are stored in ``journal`` before
     anything is replaced. A run that was stopped is completed by calling this
     again with the same journal; it then does not plan anew. Returns the stored
-    table of partitions, with any further columns that ``plan`` gave it.
+    table of partitions, with any further columns that ``plan`` gave it. For
+    ``tasks`` see :func:`strata.sources.sinks.overwrite_partitions`.
     """
     if not is_planned(spark, journal):
         attempt = uuid.uuid4().hex
         partitions, new_rows = plan()
         partitions.write.parquet(f"{journal}/{attempt}/partitions")
-        new_rows(_touched(spark, f"{journal}/{attempt}")).hint("rebalance", column).write.partitionBy(column).parquet(f"{journal}/{attempt}/rows")
+        new_rows(_touched(spark, f"{journal}/{attempt}")).write.parquet(f"{journal}/{attempt}/rows")
         workspace.mark_done(spark, f"{journal}/planned", [attempt])
     attempt = workspace.done_labels(spark, f"{journal}/planned")[0]
     if attempt not in workspace.done_labels(spark, f"{journal}/published"):
-        rows = f"{journal}/{attempt}/rows"
-        filled = [n for n in workspace.list_names(spark, rows) if n.startswith(f"{column}=")]
-        values = [NO_VALUE if v is None else v for v in _touched(spark, f"{journal}/{attempt}")]
-        emptied = [v for v in values if f"{column}={v}" not in filled]
+        rows = spark.read.parquet(f"{journal}/{attempt}/rows")
+        filled = {r.value for r in rows.select(F.col(column).cast("string").alias("value")).distinct().collect()}
         if filled:
-            sinks.overwrite_partitions(spark.read.parquet(rows), path, column)
-        if emptied:
-            schema = spark.read.parquet(path).schema
-            for value in emptied:
-                sinks.overwrite_batch(spark.createDataFrame([], schema), path, value, column)
+            sinks.overwrite_partitions(rows, path, column, tasks)
+        for value in _touched(spark, f"{journal}/{attempt}"):
+            if value not in filled:
+                empty = spark.createDataFrame([], rows.schema)
+                sinks.overwrite_batch(empty, path, NO_VALUE if value is None else value, column)
         workspace.mark_done(spark, f"{journal}/published", [attempt])
     return spark.read.parquet(f"{journal}/{attempt}/partitions")

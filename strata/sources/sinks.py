@@ -36,15 +36,18 @@ def append_partitioned(df: DataFrame, path: str, column: str = BATCH_COLUMN) ->
     _balanced(df, column).write.mode("append").partitionBy(column).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str = BATCH_COLUMN) -> None:
+def overwrite_partitions(df: DataFrame, path: str, column: str = BATCH_COLUMN, tasks: int | None = None) -> None:
     """Replace only the partitions present in ``df``; all others stay.
 
+    ``tasks`` deals the partitions out to as many writers. Use it for a small
+    table with many partitions, which otherwise gets a single writer.
+
     An empty ``df`` replaces nothing, so a batch that became empty keeps its
     old rows; use :func:`overwrite_batch` when that matters.
     """
+    dealt = df.repartition(tasks, column) if tasks else _balanced(df, column)
     (
-        _balanced(df, column)
-        .write.mode("overwrite")
+        dealt.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
