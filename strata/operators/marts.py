@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import cents, half_up_mean_cents, is_positive_finite, money_from_cents, utc_date
 from strata.operators.cleaning import ORDER_KEY, latest_order_rows
+from strata.operators.ranking import latest_key
+from strata.schemas import BATCH_COLUMN
 
 COMPLETED = "COMPLETED"
 
@@ -80,6 +82,50 @@ def retention_cohorts(orders: DataFrame) -> DataFrame:
     )
 
 
+def late_revenue(silver: DataFrame) -> DataFrame:
+    """Per order day, how its revenue changed after the first build of the daily mart that held it.
+
+    A build takes the latest state of every order from all batches up to one
+    ingestion date. ``first_revenue`` is the day's revenue in the first build that
+    counts an order in it, ``final_revenue`` that in the last one, and
+    ``late_revenue`` the part of it from orders the first build did not count in
+    that day. All builds are traced in one pass: an order's state changes only in
+    batches that hold it, so one row per order and batch says all.
+    """
+    batches = latest_order_rows(silver, [ORDER_KEY, BATCH_COLUMN]).withColumns(
+        {
+            "__key": latest_key(tie_break=("order_status",)),
+            "__state": F.struct(
+                utc_date("order_date").alias("day"),
+                cents("order_amount").alias("cents"),
+                F.coalesce((F.col("order_status") == COMPLETED) & F.col("_dq_amount_valid") & is_positive_finite("order_amount"), F.lit(False)).alias("counts"),
+            ),
+        }
+    )
+    builds = Window.partitionBy(ORDER_KEY).orderBy(BATCH_COLUMN)
+    latest = F.min(F.struct("__key", "__state")).over(builds.rowsBetween(Window.unboundedPreceding, 0))
+    states = batches.select(
+        ORDER_KEY, F.col(BATCH_COLUMN).alias("build"), latest["__state"].alias("state"), F.lead(BATCH_COLUMN).over(builds).isNull().alias("last")
+    ).select(ORDER_KEY, "build", "last", "state.*")
+    # Orders by the day they count in and the build that first counted them there.
+    orders = states.where("counts").groupBy(ORDER_KEY, "day").agg(
+        F.min("build").alias("build"), F.min_by("cents", "build").alias("first"), F.sum(F.when(F.col("last"), F.col("cents"))).alias("final")
+    )
+    zero = F.lit(0).cast("decimal(38,0)")
+    entered = orders.groupBy("day", "build").agg(F.sum("first").alias("first"), F.coalesce(F.sum("final"), zero).alias("final"))
+    days = entered.groupBy("day").agg(
+        F.min("build").alias("first_build"),
+        F.min_by("first", "build").alias("first"),
+        F.sum("final").alias("final"),
+        (F.sum("final") - F.min_by("final", "build")).alias("late"),
+    )
+    return days.select(
+        F.col("day").alias("order_date"),
+        "first_build",
+        *[money_from_cents(c).alias(f"{c}_revenue") for c in ("first", "final", "late")],
+    )
+
+
 def _customer_partials(orders: DataFrame, valid_only: bool) -> DataFrame:
     """Per (customer, region): the pieces the customer summary is made of.
 

@@ -103,6 +103,31 @@ def volume_anomalies(volumes: DataFrame, group: str = "_source_system", factor:
     )
 
 
+# Weekly change per day that is still normal, most that one day can add, and
+# the sum of what exceeds it that counts as drift.
+DRIFT_SLACK, DRIFT_STEP, DRIFT_LIMIT = 0.05, 0.2, 0.5
+
+
+def volume_drift(volumes: DataFrame, group: str = "_source_system") -> DataFrame:
+    """Whether each group's daily count creeps up or down, by cumulative sums of its change against the week before.
+
+    ``rise`` adds up by how much each day's change exceeds the slack and never
+    falls below zero; ``fall`` does the same for shrinking counts. One abnormal
+    day can add too little to reach the limit. Such a sum equals a plain running
+    sum less the lowest value that it has had, so two windows over a group's
+    calendar replace the recursion.
+    """
+    days = Window.partitionBy(group).orderBy("batch_date")
+    before = F.lag("row_count", 7).over(days)
+    step = F.greatest(F.lit(-DRIFT_STEP), F.least(F.lit(DRIFT_STEP), F.col("row_count") / before - 1))
+    out = volumes.withColumn("__change", F.when((F.col("row_count") > 0) & (before > 0), step).otherwise(F.lit(0.0)))
+    for name, sign in (("rise", 1), ("fall", -1)):
+        out = out.withColumn("__sum", F.sum(sign * F.col("__change") - DRIFT_SLACK).over(days))
+        out = out.withColumn(name, F.round(F.col("__sum") - F.least(F.lit(0.0), F.min("__sum").over(days)), 9))
+    over = [(F.col(name) > DRIFT_LIMIT).alias(flag) for name, flag in (("rise", "rising"), ("fall", "falling"))]
+    return out.select("batch_date", group, "row_count", "rise", "fall", *over)
+
+
 # An amount is an outlier when it is more than this factor above or below
 # the median amount of its product.
 AMOUNT_FACTOR = 20.0

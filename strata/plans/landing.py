@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import workspace
+from strata.functions.columns import utc_date
 from strata.operators import files as FO
+from strata.operators import quality as Q
+from strata.schemas import BATCH_COLUMN, BRONZE_COLUMNS
 from strata.sources import sinks
 from strata.sources.splits import read_landed_records
 from strata.sources.tables import read_table
@@ -49,6 +52,66 @@ def ingest_landing_job(
     return {"bronze": bronze_path, "report": report_path}
 
 
+def gated_ingest_job(
+    spark: SparkSession, landing: str, stored: DataFrame, bronze_path: str, results_path: str, clock: Column, threshold_pct: float = 20.0
+) -> None:
+    """Ingest landed files, judge every date's batch on its own and append those without a critical failure.
+
+    A batch is a date folder, even if its files give no rows. It must have rows,
+    and all of them an order id. Its size is also compared with that of the day
+    before, in ``stored`` Bronze rows or among the new ones. All batches are
+    judged in one pass over counts. The new rows are staged first, so a batch
+    that fails leaves Bronze as it was. One result per batch and check is written
+    to ``results_path``.
+    """
+    landed = read_landed_records(spark, landing)
+    staging = workspace.new_folder(spark, "landed_rows")
+    sinks.append_partitioned(FO.bronze_rows(landed.records, clock), staging)
+    # The schema is given, as there may be no rows at all.
+    new_rows = spark.read.schema(stored.select(*BRONZE_COLUMNS).schema).parquet(staging)
+    folders = landed.files.select(F.coalesce(FO.date_folder("source_file"), utc_date(clock)).alias(BATCH_COLUMN)).distinct()
+    results = sinks.staged(batch_verdicts(folders, new_rows, stored, threshold_pct), "verdicts")
+    published = [r[0] for r in results.where("published").select(BATCH_COLUMN).distinct().collect()]
+    if published:
+        sinks.append_partitioned(new_rows.where(F.col(BATCH_COLUMN).isin(published)), bronze_path)
+    results.write.mode("errorifexists").parquet(results_path)
+
+
+def batch_verdicts(batches: DataFrame, new_rows: DataFrame, stored: DataFrame, threshold_pct: float) -> DataFrame:
+    """Three check results for each of ``batches``, and whether it may be published."""
+    counts = new_rows.groupBy(BATCH_COLUMN).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("order_id").isNull()).alias("nulls")
+    )
+    day_before = F.date_add(BATCH_COLUMN, 1).alias(BATCH_COLUMN)
+    earlier = counts.select(day_before, "rows").unionByName(
+        stored.groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("rows")).select(day_before, "rows")
+    )
+    judged = (
+        batches.join(counts, BATCH_COLUMN, "left")
+        .join(earlier.groupBy(BATCH_COLUMN).agg(F.sum("rows").alias("before")), BATCH_COLUMN, "left")
+        .select(BATCH_COLUMN, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "nulls", "before")])
+        .withColumn("change", F.when(F.col("before") > 0, F.abs(F.col("rows") - F.col("before")) / F.col("before") * 100))
+    )
+
+    def result(check: str, passed: Column, severity: Column, metric: str) -> Column:
+        status = F.when(passed, Q.PASSED).otherwise(Q.FAILED)
+        return F.struct(
+            F.lit(f"bronze_orders.{check}").alias("check_name"),
+            status.alias("status"),
+            severity.alias("severity"),
+            F.col(metric).cast("double").alias("metric"),
+            ((F.col("rows") > 0) & (F.col("nulls") == 0)).alias("published"),
+        )
+
+    drift = F.when(F.col("before") > 0, Q.WARNING).otherwise(Q.INFO)
+    checks = F.array(
+        result("not_empty", F.col("rows") > 0, F.lit(Q.CRITICAL), "rows"),
+        result("order_id.no_nulls", F.col("nulls") == 0, F.lit(Q.CRITICAL), "nulls"),
+        result("row_count_drift", F.col("change").isNull() | (F.col("change") <= threshold_pct), drift, "change"),
+    )
+    return judged.select(BATCH_COLUMN, F.inline(checks))
+
+
 _FIELDS = """
 split AS (
   SELECT source_file, line_no, line,

@@ -150,3 +150,30 @@ SELECT customer_id, region, n FROM (
   SELECT *, max(n) OVER (PARTITION BY customer_id) AS top FROM c
 ) WHERE n = top
 """
+
+
+def late_order_revenue_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order day, revenue that arrived after the first build of the daily mart."""
+    return marts.late_revenue(read_table(spark, base_dir, "silver_orders"))
+
+
+# Builds the mart anew for every batch.
+LATE_ORDER_REVENUE_SHIFT_SQL = """
+WITH builds AS (SELECT DISTINCT _ingestion_date AS build FROM silver_orders),
+states AS (
+  SELECT build, order_id, CAST(timezone('UTC', order_date) AS DATE) AS day, round(order_amount * 100) AS cents,
+         order_status = 'COMPLETED' AND _dq_amount_valid AND order_amount > 0 AND order_amount < CAST('Infinity' AS DOUBLE) AS counts,
+         row_number() OVER (PARTITION BY build, order_id ORDER BY order_date DESC NULLS LAST, _ingestion_timestamp DESC NULLS LAST,
+           order_amount DESC NULLS LAST, order_status ASC NULLS LAST) AS rn
+  FROM silver_orders JOIN builds ON _ingestion_date <= build
+),
+counted AS (SELECT build, order_id, day, CAST(cents AS BIGINT) AS cents FROM states WHERE rn = 1 AND counts),
+firsts AS (SELECT day, min(build) AS first_build FROM counted GROUP BY day)
+SELECT f.day AS order_date, f.first_build,
+       sum(c.cents) FILTER (WHERE c.build = f.first_build) / 100.0 AS first_revenue,
+       coalesce(sum(c.cents) FILTER (WHERE c.build = (SELECT max(build) FROM builds)), 0) / 100.0 AS final_revenue,
+       coalesce(sum(c.cents) FILTER (WHERE c.build = (SELECT max(build) FROM builds) AND NOT EXISTS (
+         SELECT 1 FROM counted o WHERE o.build = f.first_build AND o.order_id = c.order_id AND o.day IS NOT DISTINCT FROM c.day)), 0) / 100.0
+         AS late_revenue
+FROM firsts f JOIN counted c ON c.day IS NOT DISTINCT FROM f.day GROUP BY 1, 2
+"""

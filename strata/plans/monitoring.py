@@ -33,6 +33,11 @@ def batch_volume_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.volume_anomalies(volumes)
 
 
+def slow_volume_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source systems whose daily batch size creeps up or down over weeks."""
+    return monitoring.volume_drift(monitoring.daily_volumes(read_table(spark, base_dir, "bronze_orders")))
+
+
 def order_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver orders whose amount is implausible for their product."""
     return monitoring.amount_outliers(read_table(spark, base_dir, "silver_orders"))
@@ -108,3 +113,26 @@ SELECT d AS batch_date, s AS _source_system, n AS row_count,
        abs(log2((n + 1.0) / (med + 1.0))) > log2(1.5) AS is_anomaly
 FROM m
 """
+
+SLOW_VOLUME_DRIFT_SQL = """
+WITH RECURSIVE c AS (SELECT _ingestion_date AS d, _source_system AS s, count(*) AS n FROM bronze_orders GROUP BY 1, 2),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM c),
+v AS (
+  SELECT days.d, systems.s, coalesce(c.n, 0) AS n
+  FROM days JOIN (SELECT DISTINCT s FROM c) systems ON true LEFT JOIN c ON c.d = days.d AND c.s = systems.s
+),
+w AS (
+  SELECT v.d, v.s, v.n, row_number() OVER (PARTITION BY v.s ORDER BY v.d) AS i,
+         CASE WHEN v.n > 0 AND b.n > 0 THEN greatest(-0.2::DOUBLE, least(0.2::DOUBLE, v.n / b.n::DOUBLE - 1)) ELSE 0 END AS change
+  FROM v LEFT JOIN v b ON b.s = v.s AND b.d = v.d - 7
+),
+r AS (
+  SELECT d, s, n, i, greatest(0::DOUBLE, change - 0.05) AS rise, greatest(0::DOUBLE, -change - 0.05) AS fall FROM w WHERE i = 1
+  UNION ALL
+  SELECT w.d, w.s, w.n, w.i, greatest(0::DOUBLE, r.rise + w.change - 0.05), greatest(0::DOUBLE, r.fall - w.change - 0.05)
+  FROM r JOIN w ON w.s = r.s AND w.i = r.i + 1
+)
+SELECT d AS batch_date, s AS _source_system, n AS row_count, round(rise, 9) AS rise, round(fall, 9) AS fall,
+       round(rise, 9) > 0.5 AS rising, round(fall, 9) > 0.5 AS falling
+FROM r
+"""
