@@ -2,8 +2,9 @@
 
 Sampled splitters deal the texts out in ranges of their leading bytes, digest
 and id. Sorting each range puts equal texts side by side, where neighbours are
-compared in full. The id is part of the order, so a text with very many copies
-spreads over several ranges; the parts of such a group are joined by digest.
+compared in full, and each run of equal neighbours is a group. The id is part of
+the order, so a text with very many copies spreads over several ranges; only the
+runs at the borders of ranges are joined by digest.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from strata.llm.tables import lower_ascii, read_table, stored
 
@@ -23,12 +24,8 @@ from strata.llm.tables import lower_ascii, read_table, stored
 LEADING_BYTES = 32
 
 
-def _sorted_neighbours(df: DataFrame, id_column: str, text_column: str, carried: list[str], firsts_only: bool) -> DataFrame:
-    """Rows in text order, marked where a text begins: columns ``row``, ``digest``, ``first``.
-
-    ``row`` holds the ``carried`` columns. With ``firsts_only`` the other
-    rows of each run of equal texts are left out.
-    """
+def _in_order(df: DataFrame, id_column: str, text_column: str, carried: list[str]) -> DataFrame:
+    """Rows in text order, dealt out in ranges: ``row`` with the ``carried`` columns, ``content`` and ``digest``."""
     text = F.coalesce(df[text_column].cast("string"), F.lit(""))
     normal = lower_ascii(text)
     keyed = df.select(
@@ -39,28 +36,33 @@ def _sorted_neighbours(df: DataFrame, id_column: str, text_column: str, carried:
         F.unhex(F.sha2(normal, 256)).alias("digest"),
     )
     order = [F.col("leading"), F.col("digest"), F.col("id").desc_nulls_last()]
-    in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "content", "digest")
-    place = carried.index(text_column) if text_column in carried else None
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest, last = None, b""
-        for batch in batches:
-            if not len(batch):
-                continue
-            rows, digests = batch.column(0), batch.column(2)
-            texts = batch.column(1) if place is None else rows.field(place)
-            first = np.ones(len(batch), bool)
-            first[1:] = pc.not_equal(digests[1:], digests[:-1]).to_numpy(zero_copy_only=False)
-            first[0] = digests[0].as_py() != digest
-            for i in np.flatnonzero(~first).tolist():
-                before = last if i == 0 else _bytes(texts[i - 1])
-                first[i] = before.lower() != _bytes(texts[i]).lower()
-            digest, last = digests[-1].as_py(), _bytes(texts[-1])
-            out = pa.RecordBatch.from_arrays([rows, digests, pa.array(first)], names=["row", "digest", "first"])
-            yield out.filter(out.column(2)) if firsts_only else out
-
-    schema = StructType([keyed.schema["row"], StructField("digest", BinaryType()), StructField("first", BooleanType())])
-    return in_order.mapInArrow(mark, schema)
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "content", "digest")
+
+
+def _compared(batches: Iterator[pa.RecordBatch], place: int | None) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch of a range, and which of its rows differ from the row before. ``place`` is that of the text in ``row``."""
+    digest, last = None, b""
+    for batch in filter(len, batches):
+        rows, content, digests = batch.columns
+        texts = content if place is None else rows.field(place)
+        first = np.ones(len(batch), bool)
+        first[1:] = pc.not_equal(digests[1:], digests[:-1]).to_numpy(zero_copy_only=False)
+        first[0] = digests[0].as_py() != digest
+        for i in np.flatnonzero(~first).tolist():
+            before = last if i == 0 else _bytes(texts[i - 1])
+            first[i] = before.lower() != _bytes(texts[i]).lower()
+        digest, last = digests[-1].as_py(), _bytes(texts[-1])
+        yield batch, first
+
+
+def _across_ranges(leading: DataFrame, *sums: Column) -> DataFrame:
+    """The runs that span ranges, by digest ``of``, from the first rows of all runs.
+
+    Such a run also begins a range, so there are fewer of them than ranges.
+    """
+    cut = leading.where("begins_range").select(F.col("digest").alias("cut")).distinct()
+    parts = leading.join(F.broadcast(cut), F.col("digest") == F.col("cut"))
+    return parts.groupBy(F.col("digest").alias("of")).agg(F.count(F.lit(1)).alias("parts"), *sums).where("parts > 1")
 
 
 def _bytes(text: pa.Scalar) -> bytes:
@@ -77,14 +79,47 @@ def duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str
     other row has that text. Other columns are ignored, and an empty table
     gives no rows.
     """
-    marked = stored(_sorted_neighbours(df, id_column, text_column, [id_column], False), "duplicate-runs")
-    rows = marked.select(F.col("row")[id_column].alias("id"), "digest")
-    groups = rows.groupBy(F.col("digest").alias("of")).agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return rows.join(groups, F.col("digest") == F.col("of")).select(
+    id_type = df.schema[id_column].dataType
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every row with the first id and the length of its run of equal neighbours."""
+        begun, begins_range = [], True
+        for batch, first in _compared(batches, None):
+            ids, digests = batch.column(0).field(0), batch.column(2)
+            starts = np.flatnonzero(first)
+            if not len(starts) or starts[0]:
+                end = starts[0] if len(starts) else len(batch)
+                begun.append((ids[:end], digests[:end]))
+            if len(starts):
+                if begun:
+                    yield _run(*map(pa.concat_arrays, zip(*begun)), np.array([0]), begins_range)
+                    begins_range = False
+                if starts[-1] > starts[0]:
+                    whole = slice(starts[0], starts[-1])
+                    yield _run(ids[whole], digests[whole], starts[:-1] - starts[0], begins_range)
+                    begins_range = False
+                begun = [(ids[starts[-1] :], digests[starts[-1] :])]
+        if begun:
+            yield _run(*map(pa.concat_arrays, zip(*begun)), np.array([0]), begins_range)
+
+    def _run(ids: pa.Array, digests: pa.Array, starts: np.ndarray, begins_range: bool) -> pa.RecordBatch:
+        sizes = np.diff(np.append(starts, len(ids)))
+        first = np.zeros(len(ids), bool)
+        first[starts] = True
+        columns = [ids, digests, ids.take(pa.array(np.repeat(starts, sizes))), pa.array(np.repeat(sizes, sizes))]
+        columns += [pa.array(first), pa.array((np.arange(len(ids)) == 0) & begins_range)]
+        return pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    fields = {"id": id_type, "digest": BinaryType(), "largest": id_type, "size": LongType(), "first": BooleanType(), "begins_range": BooleanType()}
+    schema = StructType([StructField(name, kind) for name, kind in fields.items()])
+    marked = stored(_in_order(df, id_column, text_column, [id_column]).mapInArrow(runs, schema), "duplicate-runs")
+    across = _across_ranges(marked.where("first"), F.max("largest").alias("of_all"), F.sum("size").alias("rows"))
+    keep = F.when(F.col("of").isNull(), F.col("largest")).otherwise(F.col("of_all"))
+    return marked.join(F.broadcast(across), F.col("digest") == F.col("of"), "left").select(
         F.col("id").alias(id_column),
-        "keep_id",
-        "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        keep.alias("keep_id"),
+        F.coalesce("rows", "size").alias("group_size"),
+        F.col("id").eqNullSafe(keep).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
@@ -95,17 +130,21 @@ def drop_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
     The rules are those of :func:`duplicate_groups`; of rows that repeat the
     largest id, one stays.
     """
-    firsts = stored(_sorted_neighbours(df, id_column, text_column, df.columns, True), "distinct-texts")
-    # Only a text that spans ranges is still there more than once: at most one for each border.
-    split = (
-        firsts.select("digest", F.col("row")[id_column].alias("id"))
-        .groupBy(F.col("digest").alias("of"))
-        .agg(F.max("id").alias("largest"), F.count(F.lit(1)).alias("parts"))
-        .where("parts > 1")
-    )
-    kept = firsts.join(split, F.col("digest") == F.col("of"), "left").where(
-        F.col("of").isNull() | F.col("row")[id_column].eqNullSafe(F.col("largest"))
-    )
+    place = df.columns.index(text_column)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begins_range = True
+        for batch, first in _compared(batches, place):
+            marks = (np.arange(len(batch)) == 0) & begins_range
+            begins_range = False
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(marks)], names=schema.names).filter(pa.array(first))
+
+    in_order = _in_order(df, id_column, text_column, df.columns)
+    schema = StructType([in_order.schema["row"], StructField("digest", BinaryType()), StructField("begins_range", BooleanType())])
+    distinct = stored(in_order.mapInArrow(firsts, schema), "distinct-texts")
+    row_id = F.col("row")[id_column]
+    across = _across_ranges(distinct, F.max(row_id).alias("largest"))
+    kept = distinct.join(F.broadcast(across), F.col("digest") == F.col("of"), "left").where(F.col("of").isNull() | row_id.eqNullSafe(F.col("largest")))
     return kept.select("row.*")
 
 
