@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -127,14 +128,17 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         for m in pattern.finditer(text)
         if m.end() - m.start(pattern.groups) >= least
     ]
-    candidates = [m for m in _candidates(text) if DIGIT.search(m[0])]
-    if candidates:
-        taken = [(start, end) for _, start, end in spans]
-        spans += [
-            ("entropy", *m.span())
-            for m in candidates
-            if not any(start < m.end() and m.start() < end for start, end in taken) and _looks_random(m[0])
-        ]
+    taken, at = sorted((start, end) for _, start, end in spans), 0
+    reach = list(accumulate((end for _, end in taken), max))
+    found = []
+    for match in _candidates(text):
+        # Candidates come in order, so spans that end before one are behind all later ones too.
+        while at < len(taken) and reach[at] <= match.start():
+            at += 1
+        free = at == len(taken) or taken[at][0] >= match.end()
+        if free and DIGIT.search(match[0]) and _looks_random(match[0]):
+            found.append(("entropy", *match.span()))
+    spans += found
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
