@@ -35,9 +35,9 @@ COMMON_WORDS = 1 << 20
 LABEL_SLOTS = 1 << 20
 #: The key before the first word of a text.
 HEAD = 0
-DISCOUNT = 0.75
-#: A class judges a word by its own count only from this many texts on.
-LEAST_TEXTS = 5
+#: Discounts of a class count of one, two, and three or more. They are larger than counts of counts
+#: would give, since copies of a text raise the counts of all its words together.
+DISCOUNTS = (0.9, 1.6, 2.2)
 #: Words of a passage.
 PASSAGE = 2
 #: Labelled rows, at most, on which the two likelihoods are turned into a probability.
@@ -92,7 +92,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def _kept(count: Column) -> Column:
     """What the discount leaves of a word's ``count`` of texts."""
-    return F.when(count < LEAST_TEXTS, 0.0).otherwise(count - DISCOUNT)
+    one, two, more = DISCOUNTS
+    return F.when(count <= 0, 0.0).when(count == 1, 1 - one).when(count == 2, 2 - two).otherwise(count - more)
 
 
 def word_ratios(words: DataFrame) -> tuple[DataFrame, float]:
