@@ -63,10 +63,14 @@ def cents(c: str | Column) -> Column:
     """Money as whole cents, in a decimal without fraction. NaN, infinity and NULL give NULL.
 
     Amounts are two-decimal values stored as doubles; summing them as
-    whole numbers keeps totals exact and makes rounding deterministic. Only
-    amounts of 1e26 and more, which no total could hold, give NULL as well.
+    whole numbers keeps totals exact and makes rounding deterministic. A finite
+    amount of 1e35 or more, which no total could hold, fails the query.
     """
-    return F.round(_col(c) * F.lit(100.0)).try_cast("decimal(28,0)")
+    amount = _col(c)
+    finite = F.abs(amount) < F.lit(float("inf"))
+    huge = F.raise_error(F.lit("an amount is too large to be summed exactly")).cast("decimal(38,0)")
+    whole = F.round(amount * F.lit(100.0)).try_cast("decimal(38,0)")
+    return F.when(finite & (F.abs(amount) >= F.lit(1e35)), huge).when(finite, whole)
 
 
 def money_from_cents(c: str | Column) -> Column:

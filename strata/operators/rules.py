@@ -24,7 +24,7 @@ SUITE_SCHEMA = "rule_id bigint, table_name string, check_name string, status str
 def validate_rules(spark: SparkSession, rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (rule_id, problem) for every rule, enabled or not.
 
-    Problems: unknown_table, unknown_check, unknown_severity, missing_column,
+    A NULL table, check type or severity counts as unknown. Problems: unknown_table, unknown_check, unknown_severity, missing_column,
     missing_allowed_values, null_in_allowed_values, missing_threshold.
     """
     columns = spark.createDataFrame(
@@ -35,9 +35,9 @@ def validate_rules(spark: SparkSession, rules: DataFrame, tables: Mapping[str, D
     ct = F.col("check_type")
     av = F.col("allowed_values")
     problems = F.array(
-        F.when(~F.col("table_name").isin(known_tables), F.lit("unknown_table")),
-        F.when(~ct.isin(list(CHECK_TYPES)), F.lit("unknown_check")),
-        F.when(~F.col("severity").isin(list(Q.SEVERITIES)), F.lit("unknown_severity")),
+        F.when(~F.coalesce(F.col("table_name").isin(known_tables), F.lit(False)), F.lit("unknown_table")),
+        F.when(~F.coalesce(ct.isin(list(CHECK_TYPES)), F.lit(False)), F.lit("unknown_check")),
+        F.when(~F.coalesce(F.col("severity").isin(list(Q.SEVERITIES)), F.lit(False)), F.lit("unknown_severity")),
         F.when(
             ct.isin(list(COLUMN_CHECKS)) & (F.col("column_name").isNull() | F.col("__known").isNull()),
             F.lit("missing_column"),

@@ -180,7 +180,7 @@ def customer_orphan_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     s, o = silver.alias("s"), labelled.alias("o")
     return s.join(
-        o, (F.col("s.customer_id") == F.col("o.customer_id")) & F.col("s.__day").eqNullSafe(F.col("o.__day")), "inner"
+        o, F.col("s.customer_id").eqNullSafe(F.col("o.customer_id")) & F.col("s.__day").eqNullSafe(F.col("o.__day")), "inner"
     ).select("s.order_id", "s.customer_id", "s.order_date", "s._ingestion_date", "o.reason")
 
 

@@ -29,25 +29,25 @@ def test_checks_on_odd_rows(spark, odd_dir):
         assert_same(getattr(P, name)(spark, odd_dir), odd_dir, getattr(P, name.upper() + "_SQL"))
 
 
-def test_demo_suite_closes_gate(spark):
-    # Four made-up orders: one NULL customer, one repeated order id.
-    df = spark.createDataFrame(
-        [("1", "a", 10.0, "COMPLETED"), ("2", None, 5.0, "PENDING"), ("2", "b", 5.0, "PENDING"), ("3", "c", 1.0, "CANCELLED")],
-        "order_id string, customer_id string, amount double, status string",
-    )
-    checks = [
-        Q.not_empty("orders"),
-        Q.no_nulls("orders", "customer_id"),
-        Q.no_duplicates("orders", "order_id"),
-        Q.valid_values("orders", "status", ["COMPLETED", "PENDING", "CANCELLED"]),
-    ]
-    res = {r.check_name: r for r in Q.evaluate(df, checks).collect()}
-    assert res["orders.not_empty"].metric == 4 and res["orders.not_empty"].status == "PASSED"
-    assert res["orders.customer_id.no_nulls"].status == "FAILED"
-    assert res["orders.order_id.no_duplicates"].metric == 1
-    assert res["orders.status.valid_values"].status == "PASSED"
-    assert Q.verdict(Q.evaluate(df, checks)) is False
-    assert Q.verdict(Q.empty_results(spark)) is True
+@pytest.mark.parametrize(
+    "stock, failed, may_publish",
+    [
+        ([("N1", 4, "A"), ("N2", 0, "B")], set(), True),
+        ([("N1", 4, "A"), ("N2", 0, "C")], {"stock.shelf.valid_values"}, True),
+        ([("N1", 4, "A"), ("N1", 4, "A"), ("N2", None, "B")], {"stock.part.no_duplicates"}, False),
+        ([], {"stock.not_empty"}, False),
+    ],
+)
+def test_only_critical_failures_stop_publishing(spark, stock, failed, may_publish):
+    checks = [Q.valid_values("stock", "shelf", ["A", "B"]), Q.no_duplicates("stock", "part"), Q.not_empty("stock")]
+    results = Q.evaluate(spark.createDataFrame(stock, "part string, pieces int, shelf string"), checks)
+    assert {r.check_name for r in results.collect() if r.status == "FAILED"} == failed
+    assert Q.verdict(results) is may_publish
+    if may_publish:
+        Q.enforce(results)
+    else:
+        with pytest.raises(Q.GateClosed):
+            Q.enforce(results)
 
 
 def test_nulls_count_as_one_key_and_null_in_allowed_list_is_ignored(spark):
@@ -147,3 +147,10 @@ def test_enforce_blocks_on_critical_failure(spark):
     with pytest.raises(Q.GateClosed):
         Q.enforce(Q.evaluate(df, [Q.no_nulls("t", "k")]))
     Q.enforce(Q.evaluate(df, [Q.no_nulls("t", "k", severity="WARNING")]))  # warnings never block
+
+
+def test_rules_without_names_are_reported(spark):
+    schema = "rule_id long, table_name string, column_name string, check_type string, severity string, allowed_values array<string>, threshold_pct double"
+    rows = spark.createDataFrame([(1, None, None, None, None, None, None)], schema)
+    problems = {r.problem for r in rules.validate_rules(spark, rows, {"t": rows}).collect()}
+    assert problems == {"unknown_table", "unknown_check", "unknown_severity"}

@@ -82,3 +82,15 @@ def test_far_dates_and_extreme_amounts(spark):
     amounts = spark.createDataFrame([(float("inf"),), (1e18,), (float("nan"),), (0.25,), (None,)], "x double")
     total = amounts.select(money_from_cents(F.sum(cents("x"))).alias("t")).first().t
     assert total == 1e18
+    large = spark.createDataFrame([(3e30,), (1e30,)], "x double")
+    assert large.select(money_from_cents(F.sum(cents("x"))).alias("t")).first().t == pytest.approx(4e30, rel=1e-12)
+    with pytest.raises(Exception, match="too large"):
+        spark.createDataFrame([(1e40,)], "x double").select(F.sum(cents("x"))).collect()
+
+
+def test_backfill_counts_rows_without_a_batch(spark, sf01):
+    rows = spark.read.parquet(table_path(sf01, "bronze_orders")).where(F.col("_ingestion_date") == F.lit(dt.date(2025, 4, 5)))
+    bronze, silver = workspace.new_folder(spark, "bronze"), workspace.new_folder(spark, "silver")
+    rows.unionByName(rows.limit(3).withColumn("_ingestion_date", F.lit(None).cast("date"))).write.parquet(bronze)
+    report = jobs.backfill_job(spark, bronze, silver, timestamp_utc(RUN_TIME))
+    assert report["undated_rows"] == 3 and report["written"] == ["2025-04-05"]
