@@ -143,7 +143,8 @@ def label_rejects(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -> DataFr
     tie = tuple(normalised.get(c, c) for c in TIE_BREAK) + tuple(RAW_TIE_BREAK)
     order = F.struct(latest_key(tie_break=tie).alias("k"), F.col("__split").alias("s"))
     eligible = variants.where(F.col("__eligible")).withColumn("__key", order)
-    winners = eligible.groupBy(batch_column, "__oid").agg(F.min("__key").alias("__win"))
+    # Stored, because adaptive execution splits a hot order only where the join does not follow an aggregate on its key.
+    winners = staged(eligible.groupBy(batch_column, "__oid").agg(F.min("__key").alias("__win")), "order_winners")
     ranked = eligible.join(winners, [batch_column, "__oid"], "inner")
     is_winner = F.col("__key").eqNullSafe(F.col("__win"))
     kept = ranked.where(is_winner).select(*cols, F.lit(1).alias("__n"), F.lit(None).cast("string").alias(REASON))
@@ -220,11 +221,12 @@ def latest_ties_per_batch(bronze: DataFrame, batch_column: str = BATCH_COLUMN) -
     The latest time per group is a map-side aggregate joined back on the
     group key, so a group holding a large share of the rows becomes a
     skewed join partition that adaptive execution can split, rather than a
-    window partition that has to sit in one task.
+    window partition that has to sit in one task. It is stored first, as a join
+    right after an aggregate on the same key is never split.
     """
     rows = prepare_rows(bronze)
     keys = [batch_column, ORDER_KEY]
-    latest = rows.groupBy(*keys).agg(F.max("order_date").alias("__latest"))
+    latest = staged(rows.groupBy(*keys).agg(F.max("order_date").alias("__latest")), "latest_times")
     joined = rows.join(latest, keys, "inner")
     keep = F.col("__latest").isNull() | (F.col("order_date") == F.col("__latest"))
     return joined.where(keep).select(*rows.columns)

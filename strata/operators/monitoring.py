@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import is_positive_finite, normalize_code, trim_spaces, utc_date
 from strata.schemas import BATCH_COLUMN, CORRUPT_COLUMN
+from strata.sources.sinks import staged
 
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:
@@ -139,12 +140,11 @@ def amount_outliers(silver: DataFrame, factor: float = AMOUNT_FACTOR, accuracy:
     The typical amount of a product is its approximate median (a mergeable
     quantile summary, so a hot product is summarised map-side); the score
     is ``|log10(amount / median)|`` and rows beyond ``log10(factor)`` are
-    returned. The per-product medians join back to the orders, which Spark
-    broadcasts when the product table is small and otherwise shuffles with
-    adaptive skew handling.
+    returned. The per-product medians are stored and join back to the orders.
+    Spark broadcasts them when they are small and otherwise splits hot products.
     """
     rows = silver.where(is_positive_finite("order_amount"))
-    medians = rows.groupBy("product_id").agg(F.percentile_approx("order_amount", 0.5, accuracy).alias("__m"))
+    medians = staged(rows.groupBy("product_id").agg(F.percentile_approx("order_amount", 0.5, accuracy).alias("__m")), "median_amounts")
     j = rows.join(medians, "product_id", "inner")
     score = F.abs(F.log10(F.col("order_amount") / F.col("__m")))
     return j.select("order_id", BATCH_COLUMN, "product_id", "order_amount", score.alias("score")).where(

@@ -16,7 +16,8 @@ from strata.plans.jobs import replay_job
 from strata.sources.landing import MAX_FILE_AGE, stream_landed_files
 
 
-def _start(writer, checkpoint: str, available_now: bool, trigger_seconds: int | None) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, available_now: bool, trigger_seconds: int | None = None) -> StreamingQuery:
+    """Start a stream that either takes what has arrived and stops, or goes on."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -50,7 +51,7 @@ def ingest_stream(
     """
     rows = FO.bronze_rows(FO.file_data_lines(stream_landed_files(spark, landing, max_files)), clock)
     writer = rows.writeStream.format("parquet").partitionBy(BATCH_COLUMN).option("path", bronze_path)
-    return _start(writer, checkpoint, available_now, None)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def file_quality_stream(
@@ -64,7 +65,7 @@ def file_quality_stream(
         FO.file_quality(batch, root).write.mode("overwrite").parquet(_batch_dir(out_path, batch_id))
 
     writer = stream_landed_files(spark, landing, max_files).writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return start_stream(writer, checkpoint, available_now)
 
 
 # ----------------------------------------------------------------- Bronze
@@ -97,13 +98,17 @@ def clean_stream(
     (a partition-pruned read of those dates only) and its Silver partition
     overwritten. A date split over several micro-batches therefore ends up
     exactly as if it had been cleaned at once, and a replayed batch
-    overwrites its own staging folder.
+    overwrites its own staging folder. Rows without an ingestion date belong to
+    no batch; they are written aside as read, to ``staging_path`` with ``-undated``
+    appended.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare_rows(batch)
+        undated = batch.where(F.col(BATCH_COLUMN).isNull())
+        undated.write.mode("overwrite").parquet(_batch_dir(f"{staging_path.rstrip('/')}-undated", batch_id))
+        rows = prepare_rows(batch.where(F.col(BATCH_COLUMN).isNotNull()))
         rows.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(_batch_dir(staging_path, batch_id))
-        days = [r[0] for r in batch.select(BATCH_COLUMN).distinct().collect()]
+        days = [r[0] for r in batch.select(BATCH_COLUMN).distinct().collect() if r[0] is not None]
         if not days:
             return
         # The schema is given, as the staging table may still be without any file.
@@ -112,7 +117,7 @@ def clean_stream(
         sinks.overwrite_partitions(kept.select(*SILVER_COLUMNS), silver_path)
 
     writer = bronze_stream(spark, source, max_files).writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def order_state_stream(
@@ -134,7 +139,7 @@ def order_state_stream(
         batch.select("s.r.*").write.mode("overwrite").parquet(_batch_dir(log_path, batch_id))
 
     writer = state.writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def revenue_from_states(log: DataFrame) -> DataFrame:
@@ -184,10 +189,10 @@ def new_orders_stream(
         )
         out.write.mode("overwrite").parquet(_batch_dir(log_path, batch_id))
 
-    counts = _start(state.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/counts", available_now, None)
+    counts = start_stream(state.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/counts", available_now)
     first = rows.select("order_id", F.col("_ingestion_timestamp").alias("seen_at"), F.col("_source_file").alias("seen_in"))
     fresh = first.dropDuplicates(["order_id"]).writeStream.format("parquet").option("path", new_path)
-    return [counts, _start(fresh, f"{checkpoint}/new", available_now, None)]
+    return [counts, start_stream(fresh, f"{checkpoint}/new", available_now)]
 
 
 def orders_first_seen(log: DataFrame) -> DataFrame:
@@ -233,4 +238,4 @@ def dimension_stream(
         replay_job(spark, dim_path, feed, out_base, again=days)
 
     writer = feed_stream.writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return start_stream(writer, checkpoint, available_now)
