@@ -34,26 +34,66 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LATIN = "A-Za-zÀ-ɏḀ-ỿ"
 #: Smaller units, for models without pieces that join Latin letters to anything else.
 SHORT_UNIT = re.compile(f"{SPACE}*[{LATIN}]+|{SPACE}*[^{SPACE}{LATIN}]+|{SPACE}+")
+#: Units a worker remembers before it starts afresh, and the longest that is worth it.
 REMEMBERED_UNITS = 500_000
+LONGEST_REMEMBERED = 64
 UNKNOWN_PENALTY = 10.0
 
 
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The numbers and values of a protocol buffer's fields."""
+    at = 0
+
+    def number() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            at += 1
+            value |= (byte & 127) << shift
+            shift += 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        field, kind = divmod(number(), 8)
+        if kind == 0:
+            yield field, number()
+        else:
+            size = {1: 8, 5: 4}.get(kind) or number()
+            yield field, message[at : at + size]
+            at += size
+
+
+def is_merge_model(model: bytes) -> bool:
+    """Whether a model file names merging (BPE, 2) as its type; unigram models (1) are the default."""
+    settings = b"".join(value for field, value in _fields(model) if field == 2)
+    kind = dict(_fields(settings)).get(3, 1)
+    if kind not in (1, 2):
+        raise ValueError("only unigram and merge models are supported")
+    return kind == 2
+
+
 class _Units(dict):
-    """The ids of every unit met so far."""
+    """The ids of every short unit met so far."""
 
     def __init__(self, segment: Callable[[str], bytes]):
         super().__init__()
         self.segment = segment
 
     def __missing__(self, unit: str) -> bytes:
-        ids = self[unit] = self.segment(unit)
+        ids = self.segment(unit)
+        if len(unit) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_UNITS:
+                self.clear()
+            self[unit] = ids
         return ids
 
 
 class Pieces:
-    """The pieces of a model file, with ``merges`` true for a merge (BPE) model."""
+    """The pieces of a unigram or merge (BPE) model file."""
 
-    def __init__(self, model: bytes, merges: bool = True):
+    def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         every = range(self.model.vocab_size())
         self.names = [self.model.id_to_piece(i) for i in every]
@@ -66,9 +106,9 @@ class Pieces:
             raise ValueError("pieces that reach over a space are not supported")
         self.scores = {i: self.model.get_score(i) for i in plain}
         self.unknown_score = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self.merges = merges
+        self.merges = is_merge_model(model)
         self.automaton = ahocorasick.Automaton()
-        if merges:
+        if self.merges:
             self._undo_merges(plain)
             plain = [i for i in plain if self.names[i] in self.lefts]
         # The automaton looks through a node's branches one by one, so single characters are kept out of its root.
@@ -169,10 +209,12 @@ class Pieces:
         return before, piece
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        if len(self.known) > REMEMBERED_UNITS:
-            self.known = _Units(self._segment)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.unit.findall(self.model.normalize(text)))), np.int32)
+        """The ids of a text. Without byte pieces, a run of unknown characters has one id."""
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, self.unit.findall(self.model.normalize(text)))), np.int32)
+        if self.bytes or not len(ids):
+            return ids
+        unknown = ids == self.model.unk_id()
+        return ids[~unknown | ~np.concatenate([[False], unknown[:-1]])]
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of the ids, without the space that encoding puts first.
@@ -184,14 +226,12 @@ class Pieces:
 
 
 @functools.lru_cache(maxsize=2)
-def load(model: bytes, merges: bool = True) -> Pieces:
+def load(model: bytes) -> Pieces:
     """The worker's pieces for a model file's content, kept between tasks."""
-    return Pieces(model, merges)
+    return Pieces(model)
 
 
-def encode_pieces(
-    df: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text", merges: bool = True
-) -> DataFrame:
+def encode_pieces(df: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For every row: id, ``piece_ids``, and ``round_trip``: whether decoding gives the text back.
 
     Whole texts are encoded, without begin or end pieces. A null or empty text
@@ -202,7 +242,7 @@ def encode_pieces(
     shared = df.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())  # its size is fixed
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load(shared.value, merges)
+        pieces = load(shared.value)
         for batch in batches:
             ids, same = [], []
             for text in batch.column(1):
