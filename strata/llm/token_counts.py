@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata import workspace
 from strata.llm import tokenizer
-from strata.llm.tables import read_table
+from strata.llm.tables import read_table, stored
 
 CACHE_SCHEMA = "content_digest binary, tokenizer_digest string, n_tokens long"
 
@@ -76,7 +76,8 @@ def count_tokens(
         distinct = distinct.join(known(), F.col("digest") == F.col("content_digest"), "left_anti")
     distinct.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_path)
 
-    return rows.join(known(), F.col("digest") == F.col("content_digest")).select(
+    # Stored, because adaptive execution splits a text with very many copies only where the join follows no aggregate on its key.
+    return rows.join(stored(known(), "known-counts"), F.col("digest") == F.col("content_digest")).select(
         F.col("id").alias(id_column),
         "n_bytes",
         "n_tokens",

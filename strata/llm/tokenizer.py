@@ -12,8 +12,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers before it starts afresh.
+#: Words whose ids a worker remembers before it starts afresh, and the longest that is worth it, in bytes.
 REMEMBERED_WORDS = 900_000
+LONGEST_REMEMBERED = 64
 #: ASCII letters and the marks after them. Apostrophes are left out, as they begin endings such as 's.
 PLAIN_WORD = re.compile(rb"([A-Za-z]+)([^A-Za-z'\x80-\xff]*)")
 
@@ -29,7 +30,7 @@ def share(spark: SparkSession, path: str) -> Broadcast:
 
 
 class _Words(dict):
-    """The ids of every word met so far, as little-endian unsigned 32-bit numbers.
+    """The ids of every short word met so far, as little-endian unsigned 32-bit numbers.
 
     A word of ASCII letters, with or without marks after it, is lower-cased and
     merged right away: the tokenizer's own normalising and splitting would
@@ -42,6 +43,11 @@ class _Words(dict):
         self.letters: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        if len(word) > LONGEST_REMEMBERED:
+            return whole_ids(self.tokenizer, word)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+            self.letters.clear()
         if plain := PLAIN_WORD.fullmatch(word):
             letters, marks = plain[1].lower(), plain[2]
             ids = self.letters.get(letters)
@@ -85,8 +91,6 @@ class Encoder:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
         if not self.by_word:
             return whole_ids(self.tokenizer, text)
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = _Words(self.tokenizer)
         return b"".join(map(self.words.__getitem__, text.split()))
 
 

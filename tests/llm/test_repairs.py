@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, secret_scan, toxicity
+from strata.llm import exact_dedup, secret_scan, tokenizer, toxicity
 
 
 def test_copies_that_fill_many_ranges_stay_one_group(spark):
@@ -85,3 +85,13 @@ def test_a_word_of_two_toxic_texts_raises_the_score(spark):
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
     assert score[1001] > score[1000] and all(0 <= s <= 1 for s in score.values())
     assert min(score[i] for i in range(0, 300, 4)) > max(score[i] for i in range(300) if i % 4)
+
+
+def test_long_words_are_not_remembered():
+    """Embedded data, made up here, has very long words that hardly ever come again."""
+    with open(tokenizer.default_path(), encoding="utf-8") as file:
+        encoder = tokenizer.Encoder(file.read())
+    long = "".join(random.Random(1).choices("abcXYZ019+/", k=5000))
+    text = f"plain words {long} {'q' * 65} {long}, end"
+    assert encoder.ids(text.encode()) == tokenizer.whole_ids(encoder.tokenizer, text.encode())
+    assert max(map(len, encoder.words)) <= tokenizer.LONGEST_REMEMBERED
