@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import workspace
-from strata.llm.tables import read_table
+from strata.llm.tables import read_table, stored
 
 DICTIONARY_FRAME = 0x184D2A5D
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)
@@ -77,6 +77,7 @@ def write_archives(df: DataFrame, path: str, id_column: str = "page_id", url_col
     rows = rows.withColumn("digest", F.when(F.octet_length("html") >= LEAST_REVISIT_BYTES, F.unhex(F.sha2("html", 256))))
     digests = rows.where("digest IS NOT NULL").select("id", "digest")
     firsts = digests.groupBy(F.col("digest").alias("of")).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = stored(firsts, "first-payloads")  # a join that follows an aggregate on its key cannot split a payload with very many copies
     revisits = digests.join(firsts, F.col("digest") == F.col("of")).where("id != first").select(F.col("id").alias("again"), "of", "first").distinct()
     # An id may stand on several payloads, of which only some are stored elsewhere.
     records = rows.join(revisits, (F.col("id") == F.col("again")) & (F.col("digest") == F.col("of")), "left").select("id", "url", "html", "first")
