@@ -186,3 +186,14 @@ def test_change_counts_equal_stepwise_classification(spark, sf01):
         assert (row.new_rows, row.changed_rows, row.unchanged_rows) == (
             kinds.get("NEW", 0), kinds.get("CHANGED", 0), kinds.get("UNCHANGED", 0)), day
         before = spark.read.parquet(f"{out}/{name}")
+
+
+def test_a_version_needs_no_shuffle(spark, sf01):
+    from strata.operators import history
+    from strata.sources import sinks
+
+    dim, feed = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("customer_dim", "customer_feed"))
+    last = feed.selectExpr("max(feed_date)").first()[0]
+    version = history.version_on(sinks.staged(history.replay_lifecycle(dim, feed), "rows"), last)
+    assert "Exchange" not in version._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, version.collect())) == sorted(map(str, history.replay_history(dim, feed)[0].collect()))
