@@ -110,3 +110,16 @@ def test_plan_prunes_batch(spark, sf01):
         F.col("_ingestion_date") == F.lit(dt.date(2025, 6, 2))), timestamp_utc("2025-07-07 00:00:00"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(_ingestion_date), EqualTo(_ingestion_date" in text
+
+
+def test_only_repeated_orders_are_compared(spark, sf01, monkeypatch):
+    stored = {}
+
+    def staged(df, name):
+        stored[name] = df.localCheckpoint()
+        return stored[name]
+
+    monkeypatch.setattr(cleaning, "staged", staged)
+    bronze = spark.read.parquet(f"{sf01}/bronze_orders.parquet")
+    assert cleaning.label_rejects(bronze).count() == bronze.count()
+    assert 0 < stored["row_variants"].count() < bronze.count() / 10
