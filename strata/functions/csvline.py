@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
@@ -47,14 +47,30 @@ def field_count(line: str | Column) -> Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
+def _record(line: str | Column, width: int) -> Column:
+    return F.from_csv(_col(line), ", ".join(f"f{i} string" for i in range(1, width + 1)), CSV_OPTIONS)
+
+
+def _fields(record: Column, width: int) -> Column:
+    return F.array(*[record[f"f{i}"] for i in range(1, width + 1)])
+
+
 def split_fields(line: str | Column, width: int) -> Column:
     """The first ``width`` fields as an array of strings, unquoted.
 
     Missing fields and empty fields are NULL; extra fields are dropped.
     """
-    schema = ", ".join(f"f{i} string" for i in range(1, width + 1))
-    parsed = F.from_csv(_col(line), schema, CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(1, width + 1)])
+    return _fields(_record(line, width), width)
+
+
+def with_fields(rows: DataFrame, width: int) -> DataFrame:
+    """``rows`` with the fields of ``line`` (see :func:`split_fields`) as ``__fields``.
+
+    The parsed record is a column first, so a line is parsed once however often
+    its fields are used.
+    """
+    parsed = rows.withColumn("__record", _record("line", width))
+    return parsed.withColumn("__fields", _fields(F.col("__record"), width)).drop("__record")
 
 
 def amount_ok(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import is_positive_finite, utc_date
-from strata.functions.csvline import conform, field_count, split_fields, strip_bom, without_return
+from strata.functions.csvline import conform, field_count, strip_bom, with_fields, without_return
 from strata.schemas import CORRUPT_COLUMN, EXPECTED_HEADER, OPTIONAL_FIELDS, ORDER_FIELDS
 
 OK, REORDERED, WIDENED, OTHER = "OK", "REORDERED", "WIDENED", "OTHER"
@@ -89,12 +89,6 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     return cand.join(mismatch, "source_file", "left_anti").select("source_file", "original_file", F.col("lines").cast("long"))
 
 
-def _parsed(line: Column, names=ORDER_FIELDS, width: int | None = None):
-    fields = split_fields(line, width or len(names))
-    values, errors = conform(fields, names)
-    return values, errors
-
-
 def conform_lines(lines: DataFrame) -> DataFrame:
     """Data lines of files with the expected header, typed by position, with
     per-line type errors."""
@@ -102,8 +96,8 @@ def conform_lines(lines: DataFrame) -> DataFrame:
         (F.col("line_no") == 1) & (strip_bom("line") == F.lit(EXPECTED_HEADER))
     ).select("source_file")
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit(""))).join(accepted, "source_file", "left_semi")
-    values, errors = _parsed(F.col("line"))
-    return data.select(
+    values, errors = conform(F.col("__fields"), ORDER_FIELDS)
+    return with_fields(data, len(ORDER_FIELDS)).select(
         "source_file",
         "line_no",
         field_count("line").alias("field_count"),
@@ -136,10 +130,10 @@ def file_data_lines(files: DataFrame) -> DataFrame:
 
 
 def _ingest_parse(rows: DataFrame) -> DataFrame:
-    values, errors = _parsed(F.col("line"))
+    values, errors = conform(F.col("__fields"), ORDER_FIELDS)
     malformed = (field_count("line") != len(ORDER_FIELDS)) | (F.size(errors) > 0)
-    return rows.select(
-        "*",
+    return with_fields(rows, len(ORDER_FIELDS)).select(
+        *rows.columns,
         *[v.alias(k) for k, v in values.items()],
         F.when(malformed, F.col("line")).alias(CORRUPT_COLUMN),
     )
@@ -222,8 +216,7 @@ def evolving_rows(files: DataFrame, root: str | None = None) -> DataFrame:
     )
     width = len(ORDER_FIELDS) + len(OPTIONAL_FIELDS)
     rows = file_data_lines(files).withColumn("__names", names).where(accepted)
-    fields = split_fields(F.col("line"), width)
-    rows = rows.withColumn("__fields", fields).withColumn("__n", field_count("line"))
+    rows = with_fields(rows, width).withColumn("__n", field_count("line"))
 
     def by_name(n: str) -> Column:
         pos = F.array_position(F.col("__names"), n)

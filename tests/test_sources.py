@@ -103,3 +103,10 @@ def test_typed_csv_reader_rejects_a_reordered_header(spark):
     _write(root, "/b.csv", "customer_id,order_id,product_id,order_amount,order_status,order_date,region\nC1,O1,P1,1,X,2025-06-30 10:00:00,N\n")
     with pytest.raises(Exception, match="(?i)header"):
         typed_csv(spark, root).collect()
+
+
+def test_each_line_is_parsed_once(spark):
+    # Made-up landed file.
+    lines = spark.createDataFrame([("/a/x-1.csv", HEADER, "O1,C1,P1,1.5,PENDING,2025-06-30 10:00:00,EAST")], "source_file string, header string, line string")
+    plan = FO.bronze_rows(lines, timestamp_utc("2025-07-07 00:00:00"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1
