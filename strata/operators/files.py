@@ -180,20 +180,18 @@ def landing_report(files: DataFrame) -> DataFrame:
 def file_quality(files: DataFrame, root: str | None = None) -> DataFrame:
     """Per file: data lines, malformed lines and well-formed lines with an
     unusable amount. A file with an unexpected header counts every data
-    line as malformed."""
-    rows = file_data_lines(files)
-    parsed = _ingest_parse(rows)
+    line as malformed.
+
+    The files are read once: one without data lines stays as a row without a line.
+    """
+    parsed = _ingest_parse(_split_file(files).select("source_file", "header", F.explode_outer("__data").alias("line")))
+    is_data = F.col("line") != F.lit("")
     accepted = F.col("header") == F.lit(EXPECTED_HEADER)
     bad = ~accepted | F.col(CORRUPT_COLUMN).isNotNull()
-    per_file = parsed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(bad).alias("malformed_lines"),
-        F.count_if(~bad & ~is_positive_finite("order_amount")).alias("bad_amounts"),
-    )
-    every = files.select("source_file")
-    out = every.join(per_file, "source_file", "left").select(
-        "source_file",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("data_lines", "malformed_lines", "bad_amounts")],
+    out = parsed.groupBy("source_file").agg(
+        F.count_if(is_data).alias("data_lines"),
+        F.count_if(is_data & bad).alias("malformed_lines"),
+        F.count_if(is_data & ~bad & ~is_positive_finite("order_amount")).alias("bad_amounts"),
     )
     if root:
         out = out.withColumn("source_file", relative_path(F.col("source_file"), root))

@@ -110,3 +110,10 @@ def test_each_line_is_parsed_once(spark):
     lines = spark.createDataFrame([("/a/x-1.csv", HEADER, "O1,C1,P1,1.5,PENDING,2025-06-30 10:00:00,EAST")], "source_file string, header string, line string")
     plan = FO.bronze_rows(lines, timestamp_utc("2025-07-07 00:00:00"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_csv") == 1
+
+
+def test_quality_counts_read_the_files_once(spark):
+    files = spark.createDataFrame([("/a/x-1.csv", None, HEADER + "\n\n")], "source_file string, modified_at timestamp, content string")
+    quality = FO.file_quality(files)
+    assert [tuple(r) for r in quality.collect()] == [("/a/x-1.csv", 0, 0, 0)]
+    assert "Join" not in quality._jdf.queryExecution().optimizedPlan().toString()
