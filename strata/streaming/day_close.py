@@ -92,11 +92,9 @@ def day_close_stream(
         rows.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{base}/aside/batch_id={number}")
         latest = F.struct(latest_key(tie_break=TIE_BREAK).alias("key"), F.struct("order_status", "order_amount", "_dq_amount_valid").alias("row"))
         new = rows.where("reason IS NULL").select("order_id", "day", latest.alias("latest"), F.col(BATCH_COLUMN).alias("first_batch"))
-        orders = _by_order_and_day(new)
         if previous is not None:
-            still_open = spark.read.parquet(f"{base}/orders/batch_id={previous}").where(F.col("day") > F.lit(closed))
-            orders = _by_order_and_day(still_open.unionByName(orders))
-        orders.write.mode("overwrite").parquet(f"{base}/orders/batch_id={number}")
+            new = new.unionByName(spark.read.parquet(f"{base}/orders/batch_id={previous}").where(F.col("day") > F.lit(closed)))
+        _by_order_and_day(new).write.mode("overwrite").parquet(f"{base}/orders/batch_id={number}")
         newest = batch.agg(F.max(BATCH_COLUMN)).first()[0]
         # The newest ingestion date may go on in the next micro-batch.
         _finish(spark, base, number, closed, newest - dt.timedelta(OPEN_DAYS + 1) if newest else closed)
