@@ -91,3 +91,14 @@ def test_refresh_removes_emptied_groups(spark):
     for upto in ("2025-05-02", "2025-05-03"):
         pipelines.refresh_mart_job(spark, silver, bronze, out, timestamp_utc(CLOCK), until=upto)
         assert pipelines.refreshed_mart(spark, out).count() == (upto == "2025-05-02")
+
+
+def test_publishing_keeps_other_partitions_and_files(spark):
+    from strata import workspace
+    from strata.sources import sinks
+
+    staging, live = workspace.new_folder(spark, "staging"), workspace.new_folder(spark, "live")
+    sinks.overwrite_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string"), live, "part")
+    sinks.overwrite_partitions(spark.createDataFrame([(3, "b"), (4, "c")], "n int, part string"), staging, "part")
+    sinks.publish_partitions(spark.read.parquet(staging), live, "part")
+    assert sorted(map(tuple, spark.read.parquet(live).collect())) == [(1, "a"), (3, "b"), (4, "c")]
