@@ -47,7 +47,7 @@ def ingest_landing_job(
     them and counts the data lines of every file.
     """
     landed = read_landed_records(spark, landing, quoted_breaks)
-    sinks.append_partitioned(FO.bronze_rows(landed.records, clock), bronze_path)
+    sinks.append_as_read(FO.bronze_rows(landed.records, clock), bronze_path)
     FO.landing_report(landed.files).write.mode("errorifexists").parquet(report_path)
     return {"bronze": bronze_path, "report": report_path}
 
@@ -66,14 +66,14 @@ def gated_ingest_job(
     """
     landed = read_landed_records(spark, landing)
     staging = workspace.new_folder(spark, "landed_rows")
-    sinks.append_partitioned(FO.bronze_rows(landed.records, clock), staging)
+    sinks.append_as_read(FO.bronze_rows(landed.records, clock), staging)
     # The schema is given, as there may be no rows at all.
     new_rows = spark.read.schema(stored.select(*BRONZE_COLUMNS).schema).parquet(staging)
     folders = landed.files.select(F.coalesce(FO.date_folder("source_file"), utc_date(clock)).alias(BATCH_COLUMN)).distinct()
     results = sinks.staged(batch_verdicts(folders, new_rows, stored, threshold_pct), "verdicts")
     published = [r[0] for r in results.where("published").select(BATCH_COLUMN).distinct().collect()]
     if published:
-        sinks.append_partitioned(new_rows.where(F.col(BATCH_COLUMN).isin(published)), bronze_path)
+        sinks.append_as_read(new_rows.where(F.col(BATCH_COLUMN).isin(published)), bronze_path)
     results.write.mode("errorifexists").parquet(results_path)
 
 

@@ -74,6 +74,23 @@ def test_ingest_job_appends_and_lists_rejected(spark):
     assert spark.read.parquet(bronze).count() == 2  # a rerun appends again
 
 
+def test_large_file_is_appended_by_the_tasks_that_read_it(spark):
+    # Made-up export of one date.
+    root, bronze = workspace.new_folder(spark, "landing-test"), workspace.new_folder(spark, "bronze-test")
+    rows = [f'O{i},C{i},"P\n{i}",1.00,COMPLETED,2025-06-30 10:00:00,NORTH' for i in range(2000)]
+    _write(root, "/export.csv", "\r\n".join([HEADER, *rows, ""]))
+    split_size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split_size)
+    spark.conf.set(split_size, "20000")
+    try:
+        ingest_landing_job(spark, root, bronze, timestamp_utc("2025-07-07 00:00:00"), workspace.new_folder(spark, "report"), quoted_breaks=True)
+    finally:
+        spark.conf.set(split_size, before)
+    stored = spark.read.parquet(bronze)
+    assert stored.select("order_id").distinct().count() == stored.count() == 2000
+    assert len(stored.inputFiles()) > 4
+
+
 def test_typed_csv_reader_keeps_malformed_rows(spark):
     root = workspace.new_folder(spark, "csv-test")
     _write(root, "/a.csv", HEADER + "\nO1,C1,P1,1.50,COMPLETED,2025-06-30 10:00:00,NORTH\nO2,C2,P2,abc,PENDING,2025-06-30 10:00:00,SOUTH\n")
