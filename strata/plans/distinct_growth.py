@@ -8,6 +8,7 @@ stored values alone; no earlier batch is read again.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,15 @@ def _stored(spark: SparkSession, store: str, table: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def batch_values(rows: DataFrame, batch_column: str, name: str) -> DataFrame:
+    """Each value of the column ``name`` once per batch: ``batch, column_name, value``.
+
+    A NULL stays as a row without a value, so that a column without any still gets its counts.
+    """
+    value = _as_text(name, dict(rows.dtypes)[name]).alias("value")
+    return rows.select(F.col(batch_column).alias("batch"), F.lit(name).alias("column_name"), value).distinct()
+
+
 def add_batches(spark: SparkSession, rows: DataFrame, store: str, batch_column: str = BATCH_COLUMN) -> None:
     """Add the batches of ``rows`` that ``store`` does not hold yet.
 
@@ -46,17 +56,18 @@ def add_batches(spark: SparkSession, rows: DataFrame, store: str, batch_column:
     fresh = rows.where(F.col(batch_column).isNotNull() & ~F.col(batch_column).isin(held))
     if fresh.isEmpty():
         return
-    entries = [
-        F.struct(F.lit(name).alias("column_name"), _as_text(name, dtype).alias("value")) for name, dtype in rows.dtypes if name != batch_column
-    ]
-    # A NULL stays as a row without a value, so that a column without any still gets its counts.
-    seen = staged(fresh.select(F.col(batch_column).alias("batch"), F.inline(F.array(*entries))).distinct(), "batch-values")
-
-    firsts = seen.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.min("batch").alias("batch"))
-    known = _stored(spark, store, "values", VALUES_SCHEMA).groupBy("column_name", "value").agg(F.min("batch").alias("later"))
-    moved = firsts.join(known, ["column_name", "value"], "left").where("later IS NULL OR batch < later")
     run = uuid.uuid4().hex
-    moved.select("column_name", "value", "batch", "later").write.parquet(f"{store}/{run}/values")
+    # One column after the other, so that no task has to hold the values of all columns.
+    per_column = []
+    for name in (c for c in rows.columns if c != batch_column):
+        found = staged(batch_values(fresh, batch_column, name), "batch-values")
+        per_column.append(found)
+        firsts = found.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.min("batch").alias("batch"))
+        stored = _stored(spark, store, "values", VALUES_SCHEMA).where(F.col("column_name") == name)
+        known = stored.groupBy("column_name", "value").agg(F.min("batch").alias("later"))
+        moved = firsts.join(known, ["column_name", "value"], "left").where("later IS NULL OR batch < later")
+        moved.select("column_name", "value", "batch", "later").write.mode("append").parquet(f"{store}/{run}/values")
+    seen = reduce(DataFrame.unionAll, per_column)
 
     values = spark.read.schema(VALUES_SCHEMA).parquet(f"{store}/{run}/values")
     none = F.lit(0).cast("long")

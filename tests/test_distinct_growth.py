@@ -28,6 +28,17 @@ def test_batches_add_up_in_any_order(spark):
     assert spark_rows(G.distinct_growth(spark, store, "day")) == expected
 
 
+def test_values_are_gathered_column_by_column(spark):
+    day = dt.date(2025, 1, 1)
+    df = spark.createDataFrame([(day, "a", 1), (day, "a", None), (day, None, 1)], "day date, name string, n int")
+    assert {(r.column_name, r.value) for r in G.batch_values(df, "day", "n").collect()} == {("n", "1"), ("n", None)}
+    store = workspace.new_folder(spark, "values")
+    G.add_batches(spark, df, store, "day")
+    (run,) = workspace.done_labels(spark, store)
+    files = spark.read.parquet(f"{store}/{run}/values").selectExpr("_metadata.file_path AS file", "column_name").distinct().collect()
+    assert len({r.file for r in files}) == len(files) == 2
+
+
 def test_no_batches(spark):
     store = workspace.new_folder(spark, "values")
     G.add_batches(spark, spark.createDataFrame([], "day date, name string"), store, "day")
